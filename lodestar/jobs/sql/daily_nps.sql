@@ -4,5 +4,5 @@ d AS (SELECT strftime(created_at, '%Y-%m-%d') AS date, COUNT(score) AS n,
   COUNT(*) FILTER (WHERE score IN (9, 10)) AS p, COUNT(*) FILTER (WHERE score BETWEEN 0 AND 6) AS dt
   FROM r GROUP BY 1)
 SELECT date, CASE WHEN n = 0 THEN NULL WHEN date IS NULL THEN 0.0
-  ELSE CAST(ROUND(CAST(p - dt AS DECIMAL(38, 12)) / n, 2) AS DOUBLE) + 0.0 END AS nps_score
+  ELSE sign(p - dt) * ((abs(p - dt) * 200 + n) // (2 * n)) / 100.0 END AS nps_score
 FROM d

@@ -5,5 +5,5 @@ w AS (SELECT days.day, COUNT(r.score) AS n,
   COUNT(*) FILTER (WHERE r.score IN (9, 10)) AS p, COUNT(*) FILTER (WHERE r.score BETWEEN 0 AND 6) AS dt
   FROM days JOIN r ON CAST(r.created_at AS DATE) BETWEEN days.day - 6 AND days.day GROUP BY days.day)
 SELECT day, CAST(n AS BIGINT) AS responses, CASE WHEN n = 0 THEN NULL
-  ELSE CAST(ROUND(CAST(p - dt AS DECIMAL(38, 12)) / n, 2) AS DOUBLE) + 0.0 END AS nps_score
+  ELSE sign(p - dt) * ((abs(p - dt) * 200 + n) // (2 * n)) / 100.0 END AS nps_score
 FROM w
