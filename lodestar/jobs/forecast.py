@@ -92,3 +92,20 @@ def forecast_jdbc_write(spark: SparkSession, source_dir: str, url: str,
         "payload_id", "location_id", "date", "temp", "min_temp", "max_temp")
     write_jdbc(rows, url, table, mode="overwrite", batch_size=batch_size, num_partitions=connections)
     return read_jdbc(spark, url, table, partition_column="payload_id", num_partitions=connections)
+
+
+def load_forecast_run(payloads: DataFrame, table: str, incremental: bool = True) -> DataFrame:
+    """One scheduled load of the payloads fetched in a run.
+
+    Any payload that cannot be loaded fails the whole run with ``ValueError``
+    before the table is touched. Otherwise the run either replaces each of its
+    locations' forecast (``incremental=False``: only the current seven days
+    remain) or upserts its rows into the history (newest version per day wins).
+    """
+    bad = forecast.payload_quarantine(payloads).limit(5).collect()
+    if bad:
+        reasons = ", ".join(f"payload {r['payload_id']}: {r['reason']}" for r in bad)
+        raise ValueError(f"forecast run rejected ({reasons})")
+    if incremental:
+        return incremental_upsert(forecast.incoming_rows(payloads), table, forecast.merge_forecasts)
+    return full_refresh(forecast.current_forecast(payloads), table)
