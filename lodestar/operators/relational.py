@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 
 def dedupe_on(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Collapse rows repeated on ``keys`` where such rows are whole-row copies.
+    """Distinct rows of ``df``, hash-partitioned on ``keys``.
 
-    Cheaper than a full ``distinct`` and leaves the result hash-partitioned on
-    ``keys``, so a following join or aggregate on the same keys needs no
-    second shuffle.
+    Used where rows repeated on ``keys`` are whole-row copies (reloads). The
+    rows are shuffled once on ``keys`` and duplicates dropped with a hash
+    aggregate inside each partition (a partitioning on ``keys`` already
+    clusters every full row), so a following join or aggregate on ``keys``
+    reuses the partitioning instead of shuffling again.
     """
-    return df.dropDuplicates(list(keys))
+    return df.repartition(*keys).distinct()
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], rank: Sequence[Column]) -> DataFrame:
