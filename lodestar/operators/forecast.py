@@ -31,28 +31,39 @@ HISTORY_COLUMNS = ("location_id", "date", "temp", "min_temp", "max_temp", "creat
 
 
 def parse_payloads(payloads: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
-    """Distinct payloads with ``doc`` (parsed JSON), ``head`` (first ``days``
-    elements) and ``reason`` (NULL when valid, else the first failing check)."""
-    distinct = dedupe_on(payloads, ["payload_id"])
-    doc = F.from_json("body", PAYLOAD_SCHEMA)
-    parsed = distinct.withColumn("doc", doc).withColumn("head", F.slice("doc.daily", 1, days))
-    incomplete = F.exists("head", lambda e: e["dt"].isNull() | e["temp"]["day"].isNull()
+    """Distinct payloads with ``head`` (first ``days`` forecast elements, NULL
+    unless the payload is valid), ``timezone_offset`` and ``reason`` (NULL when
+    valid, else the first failing check).
+
+    The JSON text is parsed once, where it is read, and only the small parsed
+    head travels through the shuffle that drops redelivered copies, never the
+    (possibly long) body itself.
+    """
+    parsed = payloads.select("payload_id", "location_id", "fetched_at",
+                             F.col("body").isNull().alias("_no_body"),
+                             F.json_object_keys("body").isNull().alias("_not_object"),
+                             F.from_json("body", PAYLOAD_SCHEMA).alias("_doc"))
+    head = F.slice("_doc.daily", 1, days)
+    incomplete = F.exists(head, lambda e: e["dt"].isNull() | e["temp"]["day"].isNull()
                           | e["temp"]["min"].isNull() | e["temp"]["max"].isNull())
-    reason = (F.when(F.col("body").isNull(), "null_body")
-              .when(F.json_object_keys("body").isNull(), "invalid_json")
-              .when(F.coalesce(F.size("doc.daily"), F.lit(-1)) < days, "short_daily")
+    reason = (F.when(F.col("_no_body"), "null_body")
+              .when(F.col("_not_object"), "invalid_json")
+              .when(F.coalesce(F.size("_doc.daily"), F.lit(-1)) < days, "short_daily")
               .when(incomplete, "missing_value"))
-    return parsed.withColumn("reason", reason)
-
-
-def valid_payloads(payloads: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
-    return parse_payloads(payloads, days).where(F.col("reason").isNull())
+    checked = parsed.select("payload_id", "location_id", "fetched_at",
+                            F.col("_doc.timezone_offset").alias("timezone_offset"),
+                            F.when(reason.isNull(), head).alias("head"), reason.alias("reason"))
+    return dedupe_on(checked, ["payload_id"])
 
 
 def payload_quarantine(payloads: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
     """``payload_id, location_id, fetched_at, reason`` of every payload that cannot be loaded."""
-    return (parse_payloads(payloads, days).where(F.col("reason").isNotNull())
-            .select("payload_id", "location_id", "fetched_at", "reason"))
+    checked = parse_payloads(payloads, days)
+    # A filter on ``reason`` would be pushed below the parse and parse every body
+    # twice; filtering the output of an outer generator stays where it is.
+    rejected = checked.select("payload_id", "location_id", "fetched_at",
+                              F.explode_outer(F.array("reason")).alias("reason"))
+    return rejected.where(F.col("reason").isNotNull())
 
 
 def forecast_days(payloads: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
@@ -62,10 +73,13 @@ def forecast_days(payloads: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
     ``temp`` (= temp.day), ``min_temp``, ``max_temp`` and the payload's
     ``timezone_offset``.
     """
-    valid = valid_payloads(payloads, days)
-    exploded = valid.select("payload_id", "location_id", "fetched_at",
-                            F.col("doc.timezone_offset").alias("timezone_offset"),
-                            F.posexplode("head").alias("position", "e"))
+    # Invalid payloads have a NULL head. The outer generator plus a filter on its
+    # output keeps the optimizer from inferring a filter that it would push
+    # below the parse (which would parse every body twice).
+    exploded = (parse_payloads(payloads, days)
+                .select("payload_id", "location_id", "fetched_at", "timezone_offset",
+                        F.posexplode_outer("head").alias("position", "e"))
+                .where(F.col("position").isNotNull()))
     return exploded.select(
         "payload_id", "location_id", "fetched_at", F.col("position").cast("int").alias("position"),
         F.col("e.dt").alias("dt"), epoch_date(F.col("e.dt")).alias("date"),
@@ -157,7 +171,7 @@ def revision_history(payloads: DataFrame, days: int = FORECAST_DAYS) -> DataFram
 
 def location_coverage(payloads: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
     """Per location: days with a valid fetch, first and last such day, days missed between."""
-    fetch_days = (valid_payloads(payloads, days)
+    fetch_days = (forecast_days(payloads, days)
                   .select("location_id", F.to_date("fetched_at").alias("day")).distinct())
     return (fetch_days.groupBy("location_id")
             .agg(F.count(F.lit(1)).alias("fetch_days"), F.min("day").alias("first_fetch_day"),

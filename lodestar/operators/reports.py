@@ -271,12 +271,12 @@ def user_activity_span(channels: DataFrame, stamps: DataFrame) -> DataFrame:
 def user_session_sequence(channels: DataFrame, stamps: DataFrame) -> DataFrame:
     """``userid, sessionid, ts, session_seq``: each user's sessions numbered in time order.
 
-    Numbering is spread over (user, day) buckets so a very active user is not
+    Numbering is spread over (user, hour) buckets so a very active user is not
     sorted by a single task.
     """
     sessions = (timed_sessions(channels, stamps).where(F.col("userid").isNotNull())
                 .select("userid", "sessionid", "ts"))
-    return numbered_in_order(sessions, ["userid"], session_order(), F.to_date("ts"),
+    return numbered_in_order(sessions, ["userid"], session_order(), F.date_trunc("hour", "ts"),
                              name="session_seq").select("userid", "sessionid", "ts", "session_seq")
 
 
@@ -285,7 +285,7 @@ def user_channel_path(channels: DataFrame, stamps: DataFrame) -> DataFrame:
     sessions = timed_sessions(channels, stamps).where(F.col("userid").isNotNull())
     path = ordered_list(sessions, ["userid"],
                         [F.col("ts").isNull(), F.col("ts"), F.col("sessionid")],
-                        F.col("channel"), F.to_date("ts"), "channels")
+                        F.col("channel"), F.date_trunc("hour", "ts"), "channels")
     return path.withColumn("sessions", F.size("channels").cast("long"))
 
 
