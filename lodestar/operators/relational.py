@@ -43,26 +43,23 @@ def numbered_in_order(df: DataFrame, group: Sequence[str], order: Sequence[Colum
 
     A plain ``row_number`` window sends a whole group to one task, so one hot
     group (a third of all rows) would stall the job. Here ``spread`` is a
-    coarse bucket that is monotone in ``order`` (e.g. the day of a timestamp,
-    NULL sorting last): rows are numbered inside ``(group, bucket)`` and each
-    bucket is shifted by the row count of the group's earlier buckets, taken
-    from a small per-bucket count table.
+    coarse bucket that is monotone in ``order`` (e.g. the hour of a timestamp;
+    NULL is a bucket of its own that sorts last): rows are numbered inside
+    ``(group, bucket)``, and each bucket is shifted by the row count of the
+    group's earlier buckets, taken from a small per-bucket size table derived
+    from the same shuffle. Group keys must not be NULL.
     """
-    bucketed = df.withColumn("_bucket", spread)
-    counts = (bucketed.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n")))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(
-            Window.partitionBy(*group).orderBy(F.col("_bucket").asc_nulls_last())
-            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).drop("_n")
-    local = F.row_number().over(Window.partitionBy(*group, "_bucket").orderBy(*order))
-    left = bucketed.withColumn("_local", local).alias("_l")
-    right = offsets.alias("_r")
-    # The NULL bucket (e.g. no timestamp) is a bucket of its own, so match it null-safely.
-    cond = [F.col(f"_l.{g}").eqNullSafe(F.col(f"_r.{g}")) for g in [*group, "_bucket"]]
-    return (left.join(right, cond, "inner")
-            .select("_l.*", F.col("_r._offset").alias("_offset"))
+    bucket = F.struct(spread.isNull().alias("missing"), spread.alias("value"))
+    part = Window.partitionBy(*group, "_bucket")
+    ranked = (df.withColumn("_bucket", bucket)
+              .withColumn("_local", F.row_number().over(part.orderBy(*order)))
+              .withColumn("_size", F.count(F.lit(1)).over(part)))
+    earlier = (Window.partitionBy(*group).orderBy("_bucket")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = (ranked.select(*group, "_bucket", "_size").distinct()
+               .withColumn("_offset", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
+               .drop("_size"))
+    return (ranked.drop("_size").join(offsets, [*group, "_bucket"], "inner")
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
             .drop("_bucket", "_local", "_offset"))
 
