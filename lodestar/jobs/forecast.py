@@ -52,6 +52,11 @@ def forecast_refresh_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast.refresh_replay(_payloads(spark, source_dir))
 
 
+def forecast_revision_error(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Change between earlier forecasts and the final one, per location and days ahead."""
+    return forecast.revision_error_by_horizon(_payloads(spark, source_dir))
+
+
 def forecast_full_refresh(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
     """Replace ``weather_forecast_fullrefresh`` with each location's current seven-day forecast."""
     database = database or fresh_database(spark, "warehouse")

@@ -129,6 +129,12 @@ def channel_summary_publish(spark: SparkSession, source_dir: str, database: str
                                f"{database}.monthly_channel_summary")
 
 
+def weekly_channel_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly counterpart of the monthly channel summary, keeping every cell."""
+    return reports.weekly_channel_summary(_channels(spark, source_dir), _stamps(spark, source_dir),
+                                          _txns(spark, source_dir))
+
+
 def top_users_per_channel_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.top_users_per_channel_month(_channels(spark, source_dir), _stamps(spark, source_dir),
                                                _txns(spark, source_dir))

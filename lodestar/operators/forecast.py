@@ -206,3 +206,24 @@ def monthly_temperature(history: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("days"), F.avg("temp").alias("avg_temp"),
                  F.min("min_temp").alias("lowest_min"), F.max("max_temp").alias("highest_max")))
 
+
+
+def revision_error_by_horizon(payloads: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
+    """How far earlier forecasts were from the final one, by days ahead.
+
+    For each forecast row of a valid payload, ``horizon`` is its date minus the
+    UTC fetch date, and its error is the absolute difference between its temp
+    and the temp of the latest payload (by fetched_at, then payload_id) for the
+    same location and day. Per (location_id, horizon): ``forecasts``,
+    ``mean_abs_change`` and ``max_abs_change``.
+    """
+    rows = flatten_forecast(payloads, days)
+    final = (rows.groupBy("location_id", "date")
+             .agg(F.max_by("temp", F.struct("fetched_at", "payload_id")).alias("final_temp")))
+    diffs = (rows.join(final, ["location_id", "date"], "inner")
+             .select("location_id",
+                     F.datediff("date", F.to_date("fetched_at")).alias("horizon"),
+                     F.abs(F.col("temp") - F.col("final_temp")).alias("change")))
+    return (diffs.groupBy("location_id", "horizon")
+            .agg(F.count(F.lit(1)).alias("forecasts"), F.avg("change").alias("mean_abs_change"),
+                 F.max("change").alias("max_abs_change")))

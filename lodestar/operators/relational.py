@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodestar.session import work_root
+
 
 def dedupe_on(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Distinct rows of ``df``, hash-partitioned on ``keys``.
@@ -46,20 +48,24 @@ def numbered_in_order(df: DataFrame, group: Sequence[str], order: Sequence[Colum
     coarse bucket that is monotone in ``order`` (e.g. the hour of a timestamp;
     NULL is a bucket of its own that sorts last): rows are numbered inside
     ``(group, bucket)``, and each bucket is shifted by the row count of the
-    group's earlier buckets, taken from a small per-bucket size table derived
-    from the same shuffle. Group keys must not be NULL.
+    group's earlier buckets, taken from a small per-bucket count table.
+
+    The input is checkpointed to the shared checkpoint folder first (this runs
+    a job): both the numbering and the counting read it, instead of each
+    recomputing the input's own shuffles and joins, and the lineage is cut.
+    Group keys must not be NULL.
     """
+    work_root(df.sparkSession)
     bucket = F.struct(spread.isNull().alias("missing"), spread.alias("value"))
-    part = Window.partitionBy(*group, "_bucket")
-    ranked = (df.withColumn("_bucket", bucket)
-              .withColumn("_local", F.row_number().over(part.orderBy(*order)))
-              .withColumn("_size", F.count(F.lit(1)).over(part)))
+    base = df.withColumn("_bucket", bucket).checkpoint(eager=True)
+    ranked = base.withColumn(
+        "_local", F.row_number().over(Window.partitionBy(*group, "_bucket").orderBy(*order)))
     earlier = (Window.partitionBy(*group).orderBy("_bucket")
                .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = (ranked.select(*group, "_bucket", "_size").distinct()
+    offsets = (base.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
                .withColumn("_offset", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
                .drop("_size"))
-    return (ranked.drop("_size").join(offsets, [*group, "_bucket"], "inner")
+    return (ranked.join(offsets, [*group, "_bucket"], "inner")
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
             .drop("_bucket", "_local", "_offset"))
 

@@ -174,25 +174,27 @@ def transaction_amount_quantiles(channels: DataFrame, txns: DataFrame,
 
 # -------------------------------------------------------- month-channel cells
 
-def _cell_users(channels: DataFrame, stamps: DataFrame, txns: DataFrame) -> DataFrame:
+def _cell_users(channels: DataFrame, stamps: DataFrame, txns: DataFrame,
+                period=None, period_name: str = "year_month") -> DataFrame:
     """Per (cell, user): paid flag and revenue; anonymous sessions form a NULL user."""
-    return (cell_sessions(channels, stamps, txns)
-            .groupBy("year_month", "channel", "userid")
+    return (cell_sessions(channels, stamps, txns, period, period_name)
+            .groupBy(period_name, "channel", "userid")
             .agg(F.max(F.col("transactions") > 0).alias("paid"),
                  F.sum("gross_revenue").alias("gross_revenue"),
                  F.sum("net_revenue").alias("net_revenue"),
                  F.sum("refunded_amount").alias("refunded_amount")))
 
 
-def channel_cells(channels: DataFrame, stamps: DataFrame, txns: DataFrame) -> DataFrame:
-    """Every (year_month, channel) cell with users, payers, purchase flag and revenue.
+def channel_cells(channels: DataFrame, stamps: DataFrame, txns: DataFrame,
+                  period=None, period_name: str = "year_month") -> DataFrame:
+    """Every (period, channel) cell with users, payers, purchase flag and revenue.
 
     Two aggregates in one pass: first per (cell, user), then per cell, so a user
     with many sessions or purchases is counted once and revenue is summed once.
     """
     known = F.col("userid").isNotNull()
-    return (_cell_users(channels, stamps, txns)
-            .groupBy("year_month", "channel")
+    return (_cell_users(channels, stamps, txns, period, period_name)
+            .groupBy(period_name, "channel")
             .agg(F.count("userid").alias("unique_users"),
                  F.count(F.when(known & F.col("paid"), True)).alias("paid_users"),
                  F.max("paid").alias("has_purchase"),
@@ -202,6 +204,12 @@ def channel_cells(channels: DataFrame, stamps: DataFrame, txns: DataFrame) -> Da
             .withColumn("conversion_rate", safe_ratio("paid_users", "unique_users")))
 
 
+def weekly_channel_summary(channels: DataFrame, stamps: DataFrame, txns: DataFrame) -> DataFrame:
+    """Visitors, payers, conversion and revenue per Monday-based week and channel, every cell."""
+    cells = channel_cells(channels, stamps, txns, week_start("ts"), "week_start")
+    return cells.select("week_start", *SUMMARY_COLUMNS[1:])
+
+
 SUMMARY_COLUMNS = ("year_month", "channel", "unique_users", "paid_users", "conversion_rate",
                    "gross_revenue", "net_revenue")
 

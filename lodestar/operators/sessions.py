@@ -74,13 +74,15 @@ def session_order(ts: str = "ts", sessionid: str = "sessionid") -> list[Column]:
     return [F.col(ts).asc_nulls_last(), F.col(sessionid).asc()]
 
 
-def cell_sessions(channels: DataFrame, stamps: DataFrame, txns: DataFrame) -> DataFrame:
-    """Timed sessions that belong to a (month, channel) cell, with their revenue.
+def cell_sessions(channels: DataFrame, stamps: DataFrame, txns: DataFrame,
+                  period: Column | None = None, period_name: str = "year_month") -> DataFrame:
+    """Timed sessions that belong to a (period, channel) cell, with their revenue.
 
-    Cells need a known month and channel, so sessions with a NULL ``ts`` or
-    ``channel`` are left out.
+    The period is the 'yyyy-MM' month by default. Cells need a known time and
+    channel, so sessions with a NULL ``ts`` or ``channel`` are left out.
     """
+    label = month_label("ts") if period is None else period
     sessions = (timed_sessions(channels, stamps)
                 .where(F.col("ts").isNotNull() & F.col("channel").isNotNull())
-                .withColumn("year_month", month_label("ts")))
+                .withColumn(period_name, label))
     return with_revenue(sessions, txns)
