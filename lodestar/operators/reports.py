@@ -21,11 +21,14 @@ from lodestar.operators.sessions import (
 )
 
 
+# Reports that need only who and when read no channel.
+USER_ONLY = ("sessionid", "userid")
+
 # ---------------------------------------------------------------- active users
 
 def active_users_by(channels: DataFrame, stamps: DataFrame, label, name: str) -> DataFrame:
     """Distinct non-NULL users per ``label`` of the session time (NULL label kept)."""
-    sessions = timed_sessions(channels, stamps)
+    sessions = timed_sessions(channels, stamps, USER_ONLY)
     return (sessions.groupBy(label.alias(name))
             .agg(F.count_distinct("userid").alias("active_users")))
 
@@ -52,7 +55,7 @@ def approx_monthly_active_users(channels: DataFrame, stamps: DataFrame,
     Sketches merge map-side, so no (month, user) pairs are shuffled; the
     default 1% relative standard deviation keeps estimates well within 5%.
     """
-    sessions = timed_sessions(channels, stamps)
+    sessions = timed_sessions(channels, stamps, USER_ONLY)
     return (sessions.groupBy(month_label("ts").alias("year_month"))
             .agg(F.approx_count_distinct("userid", relative_error).alias("active_users")))
 
@@ -269,7 +272,7 @@ def top_users_per_channel_month(channels: DataFrame, stamps: DataFrame, txns: Da
 
 def user_activity_span(channels: DataFrame, stamps: DataFrame) -> DataFrame:
     """Per user: sessions, first and last session time, distinct active months."""
-    return (timed_sessions(channels, stamps).where(F.col("userid").isNotNull())
+    return (timed_sessions(channels, stamps, USER_ONLY).where(F.col("userid").isNotNull())
             .groupBy("userid")
             .agg(F.count(F.lit(1)).alias("sessions"),
                  F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
@@ -282,7 +285,7 @@ def user_session_sequence(channels: DataFrame, stamps: DataFrame) -> DataFrame:
     Numbering is spread over (user, hour) buckets so a very active user is not
     sorted by a single task.
     """
-    sessions = (timed_sessions(channels, stamps).where(F.col("userid").isNotNull())
+    sessions = (timed_sessions(channels, stamps, USER_ONLY).where(F.col("userid").isNotNull())
                 .select("userid", "sessionid", "ts"))
     return numbered_in_order(sessions, ["userid"], session_order(), F.date_trunc("hour", "ts"),
                              name="session_seq").select("userid", "sessionid", "ts", "session_seq")
@@ -299,7 +302,7 @@ def user_channel_path(channels: DataFrame, stamps: DataFrame) -> DataFrame:
 
 def monthly_cohort_retention(channels: DataFrame, stamps: DataFrame) -> DataFrame:
     """Users per first-seen month and how many are active 0, 1, 2, ... months later."""
-    active = (timed_sessions(channels, stamps)
+    active = (timed_sessions(channels, stamps, USER_ONLY)
               .where(F.col("ts").isNotNull() & F.col("userid").isNotNull())
               .select("userid", month_index("ts").alias("m")).distinct())
     with_cohort = active.withColumn("cohort", F.min("m").over(Window.partitionBy("userid")))

@@ -18,9 +18,15 @@ from lodestar.functions import month_label
 from lodestar.operators.relational import dedupe_on
 
 
-def distinct_sessions(channels: DataFrame) -> DataFrame:
-    """One row per session of the channel table: ``sessionid, userid, channel``."""
-    return dedupe_on(channels.select("sessionid", "userid", "channel"), ["sessionid"])
+def distinct_sessions(channels: DataFrame,
+                      columns: tuple[str, ...] = ("sessionid", "userid", "channel")) -> DataFrame:
+    """One row per session of the channel table, keeping ``columns`` (``sessionid`` first).
+
+    Since rows sharing a ``sessionid`` are copies, distinct rows over any
+    projection that keeps ``sessionid`` are still one per session; a report that
+    needs no channel does not read it.
+    """
+    return dedupe_on(channels.select(*columns), ["sessionid"])
 
 
 def distinct_stamps(stamps: DataFrame) -> DataFrame:
@@ -28,13 +34,14 @@ def distinct_stamps(stamps: DataFrame) -> DataFrame:
     return dedupe_on(stamps.select("sessionid", "ts"), ["sessionid"])
 
 
-def timed_sessions(channels: DataFrame, stamps: DataFrame) -> DataFrame:
-    """Sessions that have a timestamp row: ``sessionid, userid, channel, ts``.
+def timed_sessions(channels: DataFrame, stamps: DataFrame,
+                   columns: tuple[str, ...] = ("sessionid", "userid", "channel")) -> DataFrame:
+    """Sessions that have a timestamp row: ``columns`` of the channel table plus ``ts``.
 
     Sessions without a timestamp row are dropped (inner join); a stored NULL
     ``ts`` is kept.
     """
-    return distinct_sessions(channels).join(distinct_stamps(stamps), "sessionid", "inner")
+    return distinct_sessions(channels, columns).join(distinct_stamps(stamps), "sessionid", "inner")
 
 
 def session_revenue(txns: DataFrame) -> DataFrame:
