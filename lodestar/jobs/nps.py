@@ -52,12 +52,24 @@ def nps_replication(spark: SparkSession, source_dir: str, database: str | None =
                            f"{database}.nps")
 
 
+def publish_nps_summary(spark: SparkSession, responses: DataFrame, database: str,
+                        staging_path: str) -> DataFrame:
+    """The daily NPS job over any responses source (a JDBC extract, a table, files).
+
+    Replaces the CSV extract at ``staging_path`` with a full snapshot, empties
+    ``<database>.nps`` and bulk-loads the extract, then stages the daily
+    summary and swaps it into ``<database>.nps_summary`` only if it has rows.
+    """
+    replica = replicate_table(spark, responses, staging_path, SCHEMAS["nps"], f"{database}.nps")
+    return build_summary_table(spark, nps.daily_nps(replica), f"{database}.nps_summary")
+
+
 def nps_summary_publish(spark: SparkSession, source_dir: str, database: str | None = None,
                         staging_path: str | None = None) -> DataFrame:
     """Daily job: replicate responses, then publish the guarded ``nps_summary`` table."""
-    database = database or fresh_database(spark, "warehouse")
-    replica = nps_replication(spark, source_dir, database, staging_path)
-    return build_summary_table(spark, nps.daily_nps(replica), f"{database}.nps_summary")
+    return publish_nps_summary(spark, _responses(spark, source_dir),
+                               database or fresh_database(spark, "warehouse"),
+                               staging_path or fresh_path(spark, "nps_staging"))
 
 
 def nps_incremental_replication(spark: SparkSession, source_dir: str, database: str | None = None,

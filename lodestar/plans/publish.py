@@ -134,3 +134,30 @@ def truncate_table(spark: SparkSession, table: str) -> None:
     """Remove all rows and keep the schema."""
     database, name = split_name(table)
     spark.sql(f"TRUNCATE TABLE {qualified(database, name)}")
+
+
+def create_table_like(spark: SparkSession, new: str, existing: str) -> None:
+    """Create an empty table ``new`` with the schema (and column defaults) of ``existing``."""
+    nd, nn = split_name(new)
+    ed, en = split_name(existing)
+    spark.sql(f"CREATE TABLE {qualified(nd, nn)} LIKE {qualified(ed, en)}")
+
+
+def insert_by_name(df: DataFrame, table: str) -> None:
+    """Append ``df`` matching columns by name; omitted columns take the table's defaults."""
+    spark = df.sparkSession
+    database, name = split_name(table)
+    view = f"_insert_{unique_suffix()}"
+    df.createOrReplaceTempView(view)
+    try:
+        cols = ", ".join(safe_name(c) for c in df.columns)
+        spark.sql(f"INSERT INTO {qualified(database, name)} ({cols}) SELECT {cols} FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
+
+
+def rename_table(spark: SparkSession, old: str, new: str) -> None:
+    """Give a staged table its final name."""
+    od, on = split_name(old)
+    nd, nn = split_name(new)
+    spark.sql(f"ALTER TABLE {qualified(od, on)} RENAME TO {qualified(nd, nn)}")

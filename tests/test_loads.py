@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from lodestar.jobs.forecast import load_forecast_run
 from lodestar.jobs.names import load_one_file
-from lodestar.plans.publish import build_summary_table, create_table_as, full_refresh, publish, versions
+from lodestar.jobs.nps import publish_nps_summary
+from lodestar.plans.publish import (
+    build_summary_table, create_table_as, create_table_like, insert_by_name, publish, rename_table, versions,
+)
 from lodestar.plans.replication import incremental_copy, replicate_table
 from lodestar.session import fresh_database, fresh_path
 from lodestar.sources.csv_files import export_csv, read_csv_extract
@@ -137,3 +140,23 @@ def test_jdbc_round_trip(spark):
     back = read_jdbc(spark, url, "NPS", partition_column="id", num_partitions=3)
     assert back.rdd.getNumPartitions() == 3
     assert bag(back) == bag(src)
+
+
+def test_table_statements(spark):
+    db = fresh_database(spark, "t")
+    spark.sql(f"CREATE TABLE {db}.forecast (d DATE, temp DOUBLE, created_date TIMESTAMP_NTZ "
+              f"DEFAULT TIMESTAMP_NTZ '2022-03-09 01:00:00') USING parquet")
+    create_table_like(spark, f"{db}.staging", f"{db}.forecast")
+    insert_by_name(spark.createDataFrame([(dt.date(2022, 3, 9), 11.0)], "d DATE, temp DOUBLE"), f"{db}.staging")
+    rename_table(spark, f"{db}.staging", f"{db}.forecast_next")
+    assert bag(spark.table(f"{db}.forecast_next")) == [(dt.date(2022, 3, 9), 11.0, T(2022, 3, 9, 1))]
+
+
+def test_nps_job_from_a_database(spark):
+    url = f"jdbc:derby:{fresh_path(spark, 'db')};create=true"
+    write_jdbc(odd_responses(spark), url, "NPS")
+    db = fresh_database(spark, "t")
+    source = read_jdbc(spark, url, "NPS", partition_column="id", num_partitions=2)
+    out = publish_nps_summary(spark, source, db, fresh_path(spark, "staging"))
+    assert dict(bag(out)) == {"2022-01-01": 1.0, "2022-01-02": 0.0, "2022-01-03": 0.0, None: None}
+    assert bag(spark.table(f"{db}.nps")) == bag(odd_responses(spark))
