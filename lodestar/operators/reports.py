@@ -48,22 +48,29 @@ def weekly_active_users(channels: DataFrame, stamps: DataFrame) -> DataFrame:
     return active_users_by(channels, stamps, week_start("ts"), "week_start")
 
 
-def approx_monthly_active_users(channels: DataFrame, stamps: DataFrame,
-                                relative_error: float = 0.01) -> DataFrame:
-    """Monthly active users estimated with HyperLogLog++ sketches.
+def approx_distinct(col: str, lg_config_k: int = 14):
+    """Estimated distinct non-NULL values of ``col`` from a HyperLogLog sketch.
 
-    Sketches merge map-side, so no (month, user) pairs are shuffled; the
-    default 1% relative standard deviation keeps estimates well within 5%.
+    ``lg_config_k`` 14 gives a relative standard error of about 0.8%, so an
+    estimate stays within 5% of the exact count with a wide margin. Sketches
+    are small binary buffers that merge map-side, so only fixed-size sketches
+    per group cross the shuffle, never the distinct values themselves.
     """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k))
+
+
+def approx_monthly_active_users(channels: DataFrame, stamps: DataFrame,
+                                lg_config_k: int = 14) -> DataFrame:
+    """Monthly active users estimated with HyperLogLog sketches, for fast dashboards."""
     sessions = timed_sessions(channels, stamps, USER_ONLY)
     return (sessions.groupBy(month_label("ts").alias("year_month"))
-            .agg(F.approx_count_distinct("userid", relative_error).alias("active_users")))
+            .agg(approx_distinct("userid", lg_config_k).alias("active_users")))
 
 
-def approx_channel_unique_users(channels: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def approx_channel_unique_users(channels: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """``channel, unique_users, sessions``: estimated distinct users and exact sessions per channel."""
     return (distinct_sessions(channels).groupBy("channel")
-            .agg(F.approx_count_distinct("userid", relative_error).alias("unique_users"),
+            .agg(approx_distinct("userid", lg_config_k).alias("unique_users"),
                  F.count(F.lit(1)).alias("sessions")))
 
 
