@@ -39,10 +39,16 @@ def read_csv_extract(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def read_headed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read landed CSV files that start with a header line; a ragged line fails the read."""
-    return (spark.read.schema(schema).option("header", "true").option("mode", "FAILFAST")
-            .option("escape", '"').option("ignoreLeadingWhiteSpace", "false")
-            .option("ignoreTrailingWhiteSpace", "false").csv(path))
+    """Read landed CSV files that start with a header line; a ragged line fails the read.
+
+    Fields are kept exactly as written (no trimming). Such files have no NULL
+    marker, so an empty text field is the empty string, not NULL.
+    """
+    df = (spark.read.schema(schema).option("header", "true").option("mode", "FAILFAST")
+          .option("escape", '"').option("ignoreLeadingWhiteSpace", "false")
+          .option("ignoreTrailingWhiteSpace", "false").csv(path))
+    text = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    return df.fillna("", subset=text) if text else df
 
 
 def bulk_load_csv(spark: SparkSession, path: str, schema: str, table: str,

@@ -160,3 +160,30 @@ def test_nps_job_from_a_database(spark):
     out = publish_nps_summary(spark, source, db, fresh_path(spark, "staging"))
     assert dict(bag(out)) == {"2022-01-01": 1.0, "2022-01-02": 0.0, "2022-01-03": 0.0, None: None}
     assert bag(spark.table(f"{db}.nps")) == bag(odd_responses(spark))
+
+
+def test_headed_csv_files(spark, tmp_path):
+    from lodestar.sources.csv_files import read_headed_csv
+    (tmp_path / "good").mkdir()
+    (tmp_path / "good" / "a.csv").write_text("\n".join(CSV_LINES) + "\n")
+    got = read_headed_csv(spark, str(tmp_path / "good"), "name STRING, gender STRING")
+    assert bag(got) == sorted([("Ada", "F"), ("O'Neil", "M"), ("Lee, J", "M"), ("", "F"), ("Ada", "F")], key=repr)
+    (tmp_path / "bad").mkdir()
+    (tmp_path / "bad" / "b.csv").write_text("name,gender\nAda,F\nx,y,z\n")
+    with pytest.raises(Exception):
+        read_headed_csv(spark, str(tmp_path / "bad"), "name STRING, gender STRING").collect()
+
+
+def test_refresh_from_csv_files(spark, tmp_path):
+    from lodestar.jobs.names import refresh_from_csv_files
+    db = fresh_database(spark, "t")
+    good, bad = tmp_path / "good", tmp_path / "bad"
+    good.mkdir()
+    bad.mkdir()
+    (good / "a.csv").write_text("\n".join(CSV_LINES) + "\n")
+    (bad / "b.csv").write_text("\n".join(CSV_LINES + ["x,y,z"]) + "\n")
+    assert refresh_from_csv_files(spark, str(good), f"{db}.name_gender").count() == 5
+    assert refresh_from_csv_files(spark, str(good), f"{db}.name_gender").count() == 5
+    with pytest.raises(Exception):
+        refresh_from_csv_files(spark, str(bad), f"{db}.name_gender")
+    assert spark.table(f"{db}.name_gender").count() == 5
