@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions import epoch_date, month_label, plain_double_text
-from lodestar.operators.relational import dedupe_on, latest_per_key
+from lodestar.operators.relational import dedupe_on, latest_per_key, materialize
 
 FORECAST_DAYS = 7
 
@@ -148,12 +148,19 @@ def current_forecast(payloads: DataFrame, days: int = FORECAST_DAYS) -> DataFram
 
     This is the end state of loading every payload in fetch order with a full
     refresh per location: invalid payloads fail their run and change nothing.
+    One aggregate picks the winner per location, ranking invalid payloads
+    below every valid one; it combines map-side, so a location fetched very
+    often costs one candidate per task, and the payloads are parsed once.
     """
-    rows = incoming_rows(payloads, days)
-    latest = (rows.groupBy("location_id")
-              .agg(F.max_by("payload_id", F.struct("created_date", "payload_id")).alias("payload_id")))
-    return (rows.join(latest, ["location_id", "payload_id"], "left_semi")
-            .select("location_id", "date", "temp", "min_temp", "max_temp"))
+    checked = parse_payloads(payloads, days)
+    rank = F.struct(F.col("head").isNotNull(), F.col("fetched_at"), F.col("payload_id"))
+    best = (checked.groupBy("location_id")
+            .agg(F.max_by(F.struct("payload_id", "head"), rank).alias("best"))
+            .where(F.col("best.head").isNotNull()))
+    days_ = best.select("location_id", F.explode("best.head").alias("e"))
+    return days_.select("location_id", epoch_date(F.col("e.dt")).alias("date"),
+                        F.col("e.temp.day").alias("temp"), F.col("e.temp.min").alias("min_temp"),
+                        F.col("e.temp.max").alias("max_temp"))
 
 
 def revision_history(payloads: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
@@ -185,14 +192,18 @@ def refresh_replay(payloads: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
 
     A date is known after run ``r`` once any valid payload fetched on or
     before ``r`` forecasts it, so each date is counted at the first run that
-    brings it; runs add up those counts in order.
+    brings it; runs add up those counts in order. Runs and first appearances
+    both read one stored distinct (location, run, date) table, so the payloads
+    are parsed once (materializing it runs a job).
     """
-    rows = (flatten_forecast(payloads, days)
-            .select("location_id", F.to_date("fetched_at").alias("run_date"), "date"))
-    runs = rows.select("location_id", "run_date").distinct()
-    firsts = (rows.groupBy("location_id", "date").agg(F.min("run_date").alias("run_date"))
+    seen = materialize(flatten_forecast(payloads, days)
+                       .select("location_id", F.to_date("fetched_at").alias("run_date"), "date")
+                       .distinct())
+    runs = seen.groupBy("location_id", "run_date").agg(F.count(F.lit(1)).alias("_dates"))
+    firsts = (seen.groupBy("location_id", "date").agg(F.min("run_date").alias("run_date"))
               .groupBy("location_id", "run_date").agg(F.count(F.lit(1)).alias("new_dates")))
-    per_run = runs.join(firsts, ["location_id", "run_date"], "left").fillna(0, ["new_dates"])
+    per_run = (runs.join(firsts, ["location_id", "run_date"], "left").fillna(0, ["new_dates"])
+               .drop("_dates"))
     running = Window.partitionBy("location_id").orderBy("run_date").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     return per_run.select("location_id", "run_date",
@@ -215,15 +226,16 @@ def revision_error_by_horizon(payloads: DataFrame, days: int = FORECAST_DAYS) ->
     UTC fetch date, and its error is the absolute difference between its temp
     and the temp of the latest payload (by fetched_at, then payload_id) for the
     same location and day. Per (location_id, horizon): ``forecasts``,
-    ``mean_abs_change`` and ``max_abs_change``.
+    ``mean_abs_change`` and ``max_abs_change``. The final temp comes from a
+    window over (location, day), whose size is bounded by the fetches of one
+    week, so the payloads are parsed once.
     """
     rows = flatten_forecast(payloads, days)
-    final = (rows.groupBy("location_id", "date")
-             .agg(F.max_by("temp", F.struct("fetched_at", "payload_id")).alias("final_temp")))
-    diffs = (rows.join(final, ["location_id", "date"], "inner")
-             .select("location_id",
-                     F.datediff("date", F.to_date("fetched_at")).alias("horizon"),
-                     F.abs(F.col("temp") - F.col("final_temp")).alias("change")))
+    same_day = Window.partitionBy("location_id", "date")
+    final = F.max_by("temp", F.struct("fetched_at", "payload_id")).over(same_day)
+    diffs = rows.select("location_id",
+                        F.datediff("date", F.to_date("fetched_at")).alias("horizon"),
+                        F.abs(F.col("temp") - final).alias("change"))
     return (diffs.groupBy("location_id", "horizon")
             .agg(F.count(F.lit(1)).alias("forecasts"), F.avg("change").alias("mean_abs_change"),
                  F.max("change").alias("max_abs_change")))

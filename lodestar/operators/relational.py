@@ -26,6 +26,17 @@ def dedupe_on(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.repartition(*keys).distinct()
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder now and read it from there.
+
+    Used when a result feeds two differently keyed aggregations: each reads
+    the stored rows instead of recomputing the expensive input (a parse or a
+    join), and the lineage is cut so a lost executor does not replay it.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], rank: Sequence[Column]) -> DataFrame:
     """Keep one whole row per key: the row whose ``rank`` struct is largest.
 
@@ -55,9 +66,8 @@ def numbered_in_order(df: DataFrame, group: Sequence[str], order: Sequence[Colum
     recomputing the input's own shuffles and joins, and the lineage is cut.
     Group keys must not be NULL.
     """
-    work_root(df.sparkSession)
     bucket = F.struct(spread.isNull().alias("missing"), spread.alias("value"))
-    base = df.withColumn("_bucket", bucket).checkpoint(eager=True)
+    base = materialize(df.withColumn("_bucket", bucket))
     ranked = base.withColumn(
         "_local", F.row_number().over(Window.partitionBy(*group, "_bucket").orderBy(*order)))
     earlier = (Window.partitionBy(*group).orderBy("_bucket")
