@@ -67,17 +67,6 @@ def versions(spark: SparkSession, table: str) -> list[str]:
     return [qualified(database, n) for n in sorted(names)]
 
 
-def current_version(spark: SparkSession, table: str) -> str | None:
-    """The version table the published view points at, if any."""
-    database, name = split_name(table)
-    if not spark.catalog.tableExists(qualified(database, name)):
-        return None
-    known = versions(spark, table)
-    text = spark.sql(f"SHOW CREATE TABLE {qualified(database, name)}").first()[0]
-    hits = [v for v in known if v.split(".")[-1] in text]
-    return hits[-1] if hits else None
-
-
 def publish(df: DataFrame, table: str, min_rows: int = 0, keep: int = 2) -> DataFrame:
     """Write ``df`` as a new version of ``table`` and switch readers to it in one step.
 
