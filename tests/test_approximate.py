@@ -63,3 +63,15 @@ def test_sampled_daily_nps_is_a_sample(spark, sf001):
     for r in sample:
         assert r["date"] in full
         assert r["nps_score"] is None or -1.0 <= r["nps_score"] <= 1.0
+
+
+def test_approx_counts_are_zero_without_known_users(spark):
+    from lodestar.operators import reports
+    channels = spark.createDataFrame([("a", None, "email"), ("b", None, "email"), ("c", 5, "search")],
+                                     "sessionid STRING, userid BIGINT, channel STRING")
+    stamps = spark.createDataFrame([("a", None), ("b", None), ("c", None)], "sessionid STRING, ts TIMESTAMP_NTZ")
+    out = {r["channel"]: (r["unique_users"], r["sessions"])
+           for r in reports.approx_channel_unique_users(channels).collect()}
+    assert out == {"email": (0, 2), "search": (1, 1)}
+    only_anonymous = channels.where("userid IS NULL")
+    assert [tuple(r) for r in reports.approx_monthly_active_users(only_anonymous, stamps).collect()] == [(None, 0)]
