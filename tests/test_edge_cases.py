@@ -228,3 +228,13 @@ def test_merge_prefers_newest_then_incoming(spark):
         "location_id BIGINT, date DATE, temp DOUBLE, min_temp DOUBLE, max_temp DOUBLE, created_date TIMESTAMP_NTZ, payload_id BIGINT")
     out = {(r["location_id"], r["date"].day): r["temp"] for r in forecast.merge_forecasts(hist, inc).collect()}
     assert out == {(1, 9): 3.0, (1, 10): 9.0, (2, 9): 8.0}
+
+
+def test_very_long_fields_parse(spark):
+    # Made-up oversized names: one long plain value and one with many doubled quotes.
+    plain = "x" * 100000
+    quoted = '"' + 'ab""' * 20000 + '"'
+    files = {"long.csv": ["name,gender", f'"{plain}",F', f"{plain},M", f"{quoted},F"]}
+    got = {r["line_no"]: (len(r["name"]), r["gender"], r["ok"])
+           for r in names.parse_files(lines_frame(spark, files)).collect()}
+    assert got == {2: (100000, "F", True), 3: (100000, "M", True), 4: (60000, "F", True)}
