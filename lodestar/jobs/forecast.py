@@ -73,9 +73,10 @@ def forecast_incremental_upsert(spark: SparkSession, source_dir: str, database:
     database = database or fresh_database(spark, "warehouse")
     table = f"{database}.weather_forecast"
     if not spark.catalog.tableExists(table):
-        publish(_history(spark, source_dir), table)
-    return incremental_upsert(forecast.incoming_rows(_payloads(spark, source_dir)), table,
-                              forecast.merge_forecasts)
+        publish(forecast.merge_forecasts(_history(spark, source_dir), None), table)
+    merged = incremental_upsert(forecast.incoming_rows(_payloads(spark, source_dir)), table,
+                                forecast.merge_forecasts)
+    return merged.select(*forecast.HISTORY_COLUMNS)
 
 
 def forecast_monthly_temperature(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -112,5 +113,6 @@ def load_forecast_run(payloads: DataFrame, table: str, incremental: bool = True)
         reasons = ", ".join(f"payload {r['payload_id']}: {r['reason']}" for r in bad)
         raise ValueError(f"forecast run rejected ({reasons})")
     if incremental:
-        return incremental_upsert(forecast.incoming_rows(payloads), table, forecast.merge_forecasts)
+        merged = incremental_upsert(forecast.incoming_rows(payloads), table, forecast.merge_forecasts)
+        return merged.select(*forecast.HISTORY_COLUMNS)
     return full_refresh(forecast.current_forecast(payloads), table)

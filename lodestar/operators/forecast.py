@@ -118,29 +118,34 @@ def incoming_rows(payloads: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
 def merge_forecasts(history: DataFrame | None, incoming: DataFrame | None) -> DataFrame:
     """Newest row per (location_id, date) over history and incoming rows.
 
-    The latest ``created_date`` wins (NULL lowest); on a tie incoming beats
-    history and the larger ``payload_id`` beats the smaller; remaining ties go
-    to the larger temp, then min_temp, then max_temp. Keys absent from the
-    incoming rows keep their history row; nothing is deleted.
+    The latest ``created_date`` wins (NULL lowest); on a tie a row that came
+    from a payload beats a stored history row and the larger ``payload_id``
+    beats the smaller; remaining ties go to the larger temp, then min_temp,
+    then max_temp. Keys absent from the incoming rows keep their history row;
+    nothing is deleted.
+
+    The result keeps ``payload_id`` (NULL for rows of the original history), so
+    the order is a property of the rows themselves: merging batches one at a
+    time, in any order or more than once, gives the same table as merging them
+    all at once.
     """
     parts = []
-    if history is not None:
-        parts.append(history.select(*HISTORY_COLUMNS).withColumn("_incoming", F.lit(False))
-                     .withColumn("payload_id", F.lit(None).cast("long")))
-    if incoming is not None:
-        parts.append(incoming.select(*HISTORY_COLUMNS, "payload_id").withColumn("_incoming", F.lit(True))
-                     .select(*HISTORY_COLUMNS, "_incoming", "payload_id"))
+    for df in (history, incoming):
+        if df is None:
+            continue
+        pid = F.col("payload_id") if "payload_id" in df.columns else F.lit(None).cast("long")
+        parts.append(df.select(*HISTORY_COLUMNS, pid.alias("payload_id")))
     if not parts:
         raise ValueError("nothing to merge")
     both = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    rank = [F.col("created_date"), F.col("_incoming"), F.col("payload_id"),
+    rank = [F.col("created_date"), F.col("payload_id").isNotNull(), F.col("payload_id"),
             F.col("temp"), F.col("min_temp"), F.col("max_temp")]
-    return latest_per_key(both, ["location_id", "date"], rank).select(*HISTORY_COLUMNS)
+    return latest_per_key(both, ["location_id", "date"], rank).select(*HISTORY_COLUMNS, "payload_id")
 
 
 def history_latest(history: DataFrame) -> DataFrame:
     """The newest whole row per (location_id, date) of a forecast history table."""
-    return merge_forecasts(history, None)
+    return merge_forecasts(history, None).select(*HISTORY_COLUMNS)
 
 
 def current_forecast(payloads: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:

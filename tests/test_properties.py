@@ -90,3 +90,35 @@ def test_nps_stays_within_bounds(spark, scores):
         assert r["nps_score"] is None or -1.0 <= r["nps_score"] <= 1.0
     for r in nps.daily_breakdown(df).collect():
         assert r["promoters"] + r["passives"] + r["detractors"] + r["null_scores"] + r["out_of_range"] == r["responses"]
+
+
+history_rows = st.lists(
+    st.tuples(st.integers(1, 2), st.integers(0, 4), st.one_of(st.none(), st.integers(-5, 5)),
+              st.one_of(st.none(), st.integers(0, 3)), st.integers(0, 9)),
+    max_size=20)
+
+
+def forecast_frame(spark, rows, incoming: bool):
+    base = dt.date(2022, 3, 1)
+    data = [(loc, base + dt.timedelta(days=d), None if t is None else float(t), 0.0, 1.0,
+             None if v is None else dt.datetime(2022, 3, 1, v), pid) for loc, d, t, v, pid in rows]
+    schema = ("location_id BIGINT, date DATE, temp DOUBLE, min_temp DOUBLE, max_temp DOUBLE, "
+              "created_date TIMESTAMP_NTZ, payload_id BIGINT")
+    df = spark.createDataFrame(data, schema)
+    return df if incoming else df.drop("payload_id")
+
+
+@SETTINGS
+@given(history=history_rows, first=history_rows, second=history_rows)
+def test_forecast_merge_is_order_free_and_idempotent(spark, history, first, second):
+    from lodestar.operators.forecast import merge_forecasts
+    h = forecast_frame(spark, history, False)
+    a, b = forecast_frame(spark, first, True), forecast_frame(spark, second, True)
+    at_once = merge_forecasts(h, a.unionByName(b))
+    in_steps = merge_forecasts(merge_forecasts(h, a), b)
+    replayed = merge_forecasts(merge_forecasts(in_steps, b), a)
+    rows = sorted(map(tuple, at_once.collect()), key=repr)
+    assert rows == sorted(map(tuple, in_steps.collect()), key=repr)
+    assert rows == sorted(map(tuple, replayed.collect()), key=repr)
+    keys = [(r[0], r[1]) for r in rows]
+    assert len(keys) == len(set(keys))
