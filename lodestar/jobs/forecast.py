@@ -104,9 +104,10 @@ def load_forecast_run(payloads: DataFrame, table: str, incremental: bool = True)
     """One scheduled load of the payloads fetched in a run.
 
     Any payload that cannot be loaded fails the whole run with ``ValueError``
-    before the table is touched. Otherwise the run either replaces each of its
-    locations' forecast (``incremental=False``: only the current seven days
-    remain) or upserts its rows into the history (newest version per day wins).
+    before the table is touched. Otherwise the run either replaces the forecast
+    of each location it fetched (``incremental=False``: only that location's
+    current seven days remain; other locations keep their rows) or upserts its
+    rows into the history (newest version per day wins).
     """
     bad = forecast.payload_quarantine(payloads).limit(5).collect()
     if bad:
@@ -115,4 +116,9 @@ def load_forecast_run(payloads: DataFrame, table: str, incremental: bool = True)
     if incremental:
         merged = incremental_upsert(forecast.incoming_rows(payloads), table, forecast.merge_forecasts)
         return merged.select(*forecast.HISTORY_COLUMNS)
-    return full_refresh(forecast.current_forecast(payloads), table)
+    fresh = forecast.current_forecast(payloads)
+    spark = payloads.sparkSession
+    if spark.catalog.tableExists(table):
+        others = spark.table(table).join(fresh.select("location_id").distinct(), "location_id", "left_anti")
+        fresh = others.unionByName(fresh)
+    return full_refresh(fresh, table)

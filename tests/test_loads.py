@@ -187,3 +187,16 @@ def test_refresh_from_csv_files(spark, tmp_path):
     with pytest.raises(Exception):
         refresh_from_csv_files(spark, str(bad), f"{db}.name_gender")
     assert spark.table(f"{db}.name_gender").count() == 5
+
+
+def test_forecast_refresh_replaces_only_fetched_locations(spark):
+    db = fresh_database(spark, "t")
+    table = f"{db}.weather_forecast_fullrefresh"
+    both = payload_frame(spark, [(1, 1, T(2022, 3, 9, 3), payload(T(2022, 3, 9, 3), 1.0)),
+                                 (2, 2, T(2022, 3, 9, 3), payload(T(2022, 3, 9, 3), 2.0))])
+    load_forecast_run(both, table, incremental=False)
+    one = payload_frame(spark, [(3, 1, T(2022, 3, 10, 3), payload(T(2022, 3, 10, 3), 5.0))])
+    out = load_forecast_run(one, table, incremental=False).collect()
+    firsts = {r["location_id"]: min(x["date"] for x in out if x["location_id"] == r["location_id"]) for r in out}
+    assert firsts == {1: dt.date(2022, 3, 10), 2: dt.date(2022, 3, 9)}
+    assert len(out) == 14
