@@ -156,6 +156,11 @@ def monthly_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.monthly_cohort_retention(_channels(spark, source_dir), _stamps(spark, source_dir))
 
 
+def channel_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cohort retention per first-session channel."""
+    return reports.channel_cohort_retention(_channels(spark, source_dir), _stamps(spark, source_dir))
+
+
 def distinct_user_channels(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.distinct_user_channels(_channels(spark, source_dir))
 

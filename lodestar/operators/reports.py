@@ -321,6 +321,31 @@ def monthly_cohort_retention(channels: DataFrame, stamps: DataFrame) -> DataFram
             .select(label.alias("cohort_month"), "months_since", "cohort_users", "active_users"))
 
 
+def channel_cohort_retention(channels: DataFrame, stamps: DataFrame) -> DataFrame:
+    """Monthly cohort retention split by the channel of each user's first session.
+
+    ``first_channel, cohort_month, months_since, cohort_users, active_users``.
+    Only sessions with a known user and time count; the first session orders
+    by ``ts`` then ``sessionid``. Activity is reduced to distinct (user, month)
+    pairs, bounded by the calendar, before it meets the per-user first channel.
+    """
+    sessions = (timed_sessions(channels, stamps)
+                .where(F.col("ts").isNotNull() & F.col("userid").isNotNull()))
+    first = (sessions.groupBy("userid")
+             .agg(F.min_by("channel", session_order_key()).alias("first_channel"),
+                  F.min(month_index("ts")).alias("cohort")))
+    active = sessions.select("userid", month_index("ts").alias("m")).distinct()
+    per_user = active.join(first, "userid", "inner")
+    counts = (per_user.groupBy("first_channel", "cohort",
+                               (F.col("m") - F.col("cohort")).cast("int").alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("active_users")))
+    cohort = Window.partitionBy("first_channel", "cohort")
+    sizes = F.max(F.when(F.col("months_since") == 0, F.col("active_users"))).over(cohort)
+    label = F.format_string("%04d-%02d", (F.col("cohort") / 12).cast("int"), F.col("cohort") % 12 + 1)
+    return counts.select("first_channel", label.alias("cohort_month"), "months_since",
+                         sizes.alias("cohort_users"), "active_users")
+
+
 def distinct_user_channels(channels: DataFrame) -> DataFrame:
     """``userid, channel, sessions`` for every distinct pair (NULLs as values)."""
     return (distinct_sessions(channels).groupBy("userid", "channel")
