@@ -307,18 +307,32 @@ def user_channel_path(channels: DataFrame, stamps: DataFrame) -> DataFrame:
     return path.withColumn("sessions", F.size("channels").cast("long"))
 
 
-def monthly_cohort_retention(channels: DataFrame, stamps: DataFrame) -> DataFrame:
-    """Users per first-seen month and how many are active 0, 1, 2, ... months later."""
-    active = (timed_sessions(channels, stamps, USER_ONLY)
-              .where(F.col("ts").isNotNull() & F.col("userid").isNotNull())
-              .select("userid", month_index("ts").alias("m")).distinct())
-    with_cohort = active.withColumn("cohort", F.min("m").over(Window.partitionBy("userid")))
-    counts = (with_cohort.groupBy("cohort", (F.col("m") - F.col("cohort")).cast("int").alias("months_since"))
+def _cohorts(users: DataFrame, extra: list[str]) -> DataFrame:
+    """Counts per (``extra``, cohort, months_since) from per-user ``months`` arrays."""
+    active = users.select(*extra, F.array_min("months").alias("cohort"),
+                          F.explode("months").alias("m"))
+    counts = (active.groupBy(*extra, "cohort",
+                             (F.col("m") - F.col("cohort")).cast("int").alias("months_since"))
               .agg(F.count(F.lit(1)).alias("active_users")))
-    sizes = counts.where("months_since = 0").select("cohort", F.col("active_users").alias("cohort_users"))
+    # Every cohort is active in its own month, so its size is the months_since = 0 count.
+    cohort = Window.partitionBy(*extra, "cohort")
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_users"))).over(cohort)
     label = F.format_string("%04d-%02d", (F.col("cohort") / 12).cast("int"), F.col("cohort") % 12 + 1)
-    return (counts.join(sizes, "cohort")
-            .select(label.alias("cohort_month"), "months_since", "cohort_users", "active_users"))
+    return counts.select(*extra, label.alias("cohort_month"), "months_since",
+                         size.alias("cohort_users"), "active_users")
+
+
+def monthly_cohort_retention(channels: DataFrame, stamps: DataFrame) -> DataFrame:
+    """Users per first-seen month and how many are active 0, 1, 2, ... months later.
+
+    One aggregate per user gathers the set of months they were active in
+    (bounded by the calendar, however many sessions the user has); the cohort
+    is its smallest month.
+    """
+    users = (timed_sessions(channels, stamps, USER_ONLY)
+             .where(F.col("ts").isNotNull() & F.col("userid").isNotNull())
+             .groupBy("userid").agg(F.collect_set(month_index("ts")).alias("months")))
+    return _cohorts(users, [])
 
 
 def channel_cohort_retention(channels: DataFrame, stamps: DataFrame) -> DataFrame:
@@ -326,24 +340,15 @@ def channel_cohort_retention(channels: DataFrame, stamps: DataFrame) -> DataFram
 
     ``first_channel, cohort_month, months_since, cohort_users, active_users``.
     Only sessions with a known user and time count; the first session orders
-    by ``ts`` then ``sessionid``. Activity is reduced to distinct (user, month)
-    pairs, bounded by the calendar, before it meets the per-user first channel.
+    by ``ts`` then ``sessionid``. One aggregate per user yields both the first
+    channel and the calendar-bounded set of active months.
     """
-    sessions = (timed_sessions(channels, stamps)
-                .where(F.col("ts").isNotNull() & F.col("userid").isNotNull()))
-    first = (sessions.groupBy("userid")
+    users = (timed_sessions(channels, stamps)
+             .where(F.col("ts").isNotNull() & F.col("userid").isNotNull())
+             .groupBy("userid")
              .agg(F.min_by("channel", session_order_key()).alias("first_channel"),
-                  F.min(month_index("ts")).alias("cohort")))
-    active = sessions.select("userid", month_index("ts").alias("m")).distinct()
-    per_user = active.join(first, "userid", "inner")
-    counts = (per_user.groupBy("first_channel", "cohort",
-                               (F.col("m") - F.col("cohort")).cast("int").alias("months_since"))
-              .agg(F.count(F.lit(1)).alias("active_users")))
-    cohort = Window.partitionBy("first_channel", "cohort")
-    sizes = F.max(F.when(F.col("months_since") == 0, F.col("active_users"))).over(cohort)
-    label = F.format_string("%04d-%02d", (F.col("cohort") / 12).cast("int"), F.col("cohort") % 12 + 1)
-    return counts.select("first_channel", label.alias("cohort_month"), "months_since",
-                         sizes.alias("cohort_users"), "active_users")
+                  F.collect_set(month_index("ts")).alias("months")))
+    return _cohorts(users, ["first_channel"])
 
 
 def distinct_user_channels(channels: DataFrame) -> DataFrame:

@@ -62,3 +62,15 @@ def test_forecast_body_parsed_once(spark, sf001):
 def test_top_k_per_cell_limits_before_shuffle(spark, sf001):
     sessions = importlib.import_module("lodestar.jobs.sessions")
     assert plan_text(sessions.top_users_per_channel_month(spark, sf001)).count("WindowGroupLimit") >= 1
+
+
+# Per-file validity is a separate small aggregate over the lines, joined back, so that
+# one huge file is never gathered by a single window task; those jobs read the lines twice.
+READS_TWICE = {"gender_counts", "name_gender_conflicts", "name_gender_distinct", "name_gender_parse"}
+
+
+@pytest.mark.parametrize("name", [n for n in READ_ONLY if n not in READS_TWICE])
+def test_each_input_scanned_once(spark, sf001, no_broadcast, name):
+    text = plan_text(_job(name)(spark, sf001))
+    scans = re.findall(r"Location: InMemoryFileIndex\(1 paths\)\[[^\]]*/([a-z_]+)\.parquet\]", text)
+    assert scans and len(scans) == len(set(scans)), scans
