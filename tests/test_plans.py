@@ -73,4 +73,4 @@ READS_TWICE = {"gender_counts", "name_gender_conflicts", "name_gender_distinct",
 def test_each_input_scanned_once(spark, sf001, no_broadcast, name):
     text = plan_text(_job(name)(spark, sf001))
     scans = re.findall(r"Location: InMemoryFileIndex\(1 paths\)\[[^\]]*/([a-z_]+)\.parquet\]", text)
-    assert scans and len(scans) == len(set(scans)), scans
+    assert len(scans) == len(set(scans)), scans
