@@ -82,7 +82,8 @@ def plain_double_text(x: Column | str, max_digits: int = 17) -> Column:
     At least one digit follows the point (11 -> '11.0', -0.0 -> '-0.0') and no
     exponent is used. Candidates with 1, 2, ... fractional digits are tried in
     order and the first that round-trips wins; the CASE stops at the first hit,
-    so typical two-decimal values cost two or three formats.
+    so typical two-decimal values cost two or three formats. Tiny magnitudes
+    that need more fractional digits go through an exact decimal instead.
     """
     c = _col(x).cast("double")
     expr = None
@@ -90,5 +91,8 @@ def plain_double_text(x: Column | str, max_digits: int = 17) -> Column:
         candidate = F.format_string(f"%.{digits}f", c)
         cond = candidate.cast("double") == c
         expr = F.when(cond, candidate) if expr is None else expr.when(cond, candidate)
-    fallback = F.format_string(f"%.{max_digits + 3}f", c)
-    return F.when(c.isNull(), F.lit(None)).otherwise(expr.otherwise(fallback))
+    exact = F.regexp_replace(c.try_cast("decimal(38,30)").cast("string"), "0+$", "")
+    exact = F.when(exact.endswith("."), F.concat(exact, F.lit("0"))).otherwise(exact)
+    # Below about 1e-30 no plain form fits; fall back to Spark's own (exponent) text.
+    exact = F.when(exact.cast("double") == c, exact).otherwise(c.cast("string"))
+    return F.when(c.isNull(), F.lit(None)).otherwise(expr.otherwise(exact))

@@ -238,3 +238,14 @@ def test_very_long_fields_parse(spark):
     got = {r["line_no"]: (len(r["name"]), r["gender"], r["ok"])
            for r in names.parse_files(lines_frame(spark, files)).collect()}
     assert got == {2: (100000, "F", True), 3: (100000, "M", True), 4: (60000, "F", True)}
+
+
+def test_plain_double_text_round_trips(spark):
+    from lodestar.functions import plain_double_text
+    values = [11.0, -0.0, 18.45, 0.1 + 0.2, 1e-7, 1.2345678901234567e-10, 1e16, 123456789.125, -40.0]
+    df = spark.createDataFrame([(v,) for v in values], "x DOUBLE")
+    got = {r["x"]: r["t"] for r in df.select("x", plain_double_text("x").alias("t")).collect()}
+    assert got[11.0] == "11.0" and got[18.45] == "18.45" and got[1e-7] == "0.0000001"
+    assert got[1e16] == "10000000000000000.0" and got[-40.0] == "-40.0"
+    for x, text in got.items():
+        assert float(text) == x and "E" not in text and "." in text
