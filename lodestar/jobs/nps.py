@@ -28,6 +28,10 @@ def nps_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return nps.monthly_nps(_responses(spark, source_dir))
 
 
+def nps_by_response_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    return nps.hourly_nps(_responses(spark, source_dir))
+
+
 def nps_rolling_7_day(spark: SparkSession, source_dir: str) -> DataFrame:
     return nps.rolling_nps(_responses(spark, source_dir), 7)
 

@@ -67,6 +67,17 @@ def monthly_nps(responses: DataFrame) -> DataFrame:
                          net_share_score("promoters", "detractors", "n").alias("nps_score"))
 
 
+def hourly_nps(responses: DataFrame) -> DataFrame:
+    """``hour, responses, nps_score`` per hour of day (0-23) of ``created_at`` over all days.
+
+    Shows when promoters and detractors answer; responses without a time form
+    a NULL hour. ``responses`` counts scored responses.
+    """
+    counts = score_counts(distinct_responses(responses), F.hour("created_at"), "hour")
+    return counts.select("hour", F.col("n").alias("responses"),
+                         net_share_score("promoters", "detractors", "n").alias("nps_score"))
+
+
 def daily_breakdown(responses: DataFrame) -> DataFrame:
     """Per date label: responses by promoter, passive, detractor, NULL and out of range."""
     score = F.col("score")
