@@ -48,6 +48,21 @@ def epoch_date(seconds: Column | str, offset_seconds: Column | str | int = 0) ->
     return F.date_from_unix_date(F.floor(shifted / SECONDS_PER_DAY).cast("int"))
 
 
+def epoch_zone_date(seconds: Column | str, zone: Column | str) -> Column:
+    """Calendar date of epoch ``seconds`` in the IANA time zone ``zone``.
+
+    ``zone`` is a zone name such as 'Asia/Seoul' or a Column holding names.
+
+    Unlike a fixed offset this follows daylight-saving changes. The UTC wall
+    clock is built by arithmetic on a TIMESTAMP_NTZ, so the session time zone
+    plays no part.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    utc_wall = F.timestamp_add("SECOND", F.floor(_col(seconds)).cast("long"), epoch)
+    zone_col = F.lit(zone) if isinstance(zone, str) else zone
+    return F.to_date(F.convert_timezone(F.lit("UTC"), zone_col, utc_wall))
+
+
 def null_to_zero(c: Column | str) -> Column:
     return F.coalesce(_col(c), F.lit(0))
 

@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from lodestar.operators import forecast, names, nps, reports
 
@@ -249,3 +250,20 @@ def test_plain_double_text_round_trips(spark):
     assert got[1e16] == "10000000000000000.0" and got[-40.0] == "-40.0"
     for x, text in got.items():
         assert float(text) == x and "E" not in text and "." in text
+
+
+def test_epoch_dates_in_named_zones(spark):
+    from lodestar.functions import epoch_date, epoch_zone_date
+    # 2022-03-09 15:00 UTC; 2022-03-13 06:30 UTC (just after the US spring change); 2022-11-06 04:30 UTC.
+    rows = [(1646838000, "Asia/Seoul"), (1647153000, "America/New_York"), (1667709000, "America/New_York")]
+    df = spark.createDataFrame(rows, "dt BIGINT, zone STRING")
+    out = [(r["utc"], r["local"]) for r in df.select(
+        epoch_date("dt").alias("utc"), epoch_zone_date("dt", F.col("zone")).alias("local")).collect()]
+    assert out == [(dt.date(2022, 3, 9), dt.date(2022, 3, 10)), (dt.date(2022, 3, 13), dt.date(2022, 3, 13)),
+                   (dt.date(2022, 11, 6), dt.date(2022, 11, 6))]
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        again = [r[0] for r in df.select(epoch_zone_date("dt", "Asia/Seoul")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert again[0] == dt.date(2022, 3, 10)
