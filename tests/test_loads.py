@@ -200,3 +200,12 @@ def test_forecast_refresh_replaces_only_fetched_locations(spark):
     firsts = {r["location_id"]: min(x["date"] for x in out if x["location_id"] == r["location_id"]) for r in out}
     assert firsts == {1: dt.date(2022, 3, 10), 2: dt.date(2022, 3, 9)}
     assert len(out) == 14
+
+
+def test_append_load_adds_each_file_once(spark, sf001):
+    from lodestar.jobs.names import name_gender_append_load
+    db = fresh_database(spark, "t")
+    first = name_gender_append_load(spark, sf001, db).count()
+    assert name_gender_append_load(spark, sf001, db).count() == first
+    assert spark.table(f"{db}.name_gender_quarantine").count() == \
+        spark.table(f"{db}.name_gender_quarantine").select("file_name").distinct().count()
