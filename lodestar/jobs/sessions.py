@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lodestar.operators import reports
-from lodestar.plans.publish import build_summary_table, create_table_as
+from lodestar.plans.publish import build_summary_table, create_table_as, full_refresh
 from lodestar.session import fresh_database
 from lodestar.sources.tables import RAW_TABLES, read_table
 
@@ -166,10 +166,14 @@ def distinct_user_channels(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def session_snapshot(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
-    """Write the clean session table ``sessions`` and return it as stored."""
+    """Write the clean session table ``sessions`` and return it as stored.
+
+    Each run replaces the table in one step, so a daily rebuild never leaves
+    readers with a partial snapshot.
+    """
     database = database or fresh_database(spark, "sessions")
     snapshot = reports.session_snapshot(_channels(spark, source_dir), _stamps(spark, source_dir))
-    return create_table_as(snapshot, f"{database}.sessions")
+    return full_refresh(snapshot, f"{database}.sessions")
 
 
 def sessions_unmatched(spark: SparkSession, source_dir: str) -> DataFrame:
