@@ -15,15 +15,15 @@ from lodestar.session import work_root
 
 
 def dedupe_on(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Distinct rows of ``df``, hash-partitioned on ``keys``.
+    """Distinct rows of ``df`` where rows sharing ``keys`` are whole-row copies (reloads).
 
-    Used where rows repeated on ``keys`` are whole-row copies (reloads). The
-    rows are shuffled once on ``keys`` and duplicates dropped with a hash
-    aggregate inside each partition (a partitioning on ``keys`` already
-    clusters every full row), so a following join or aggregate on ``keys``
-    reuses the partitioning instead of shuffling again.
+    Copies are collapsed map-side by a partial aggregate before the single
+    shuffle on ``keys``, so even one row copied into a third of all rows
+    crosses the network once per task. The result stays hash-partitioned on
+    ``keys``, so a following join or aggregate on the same keys needs no
+    second shuffle.
     """
-    return df.repartition(*keys).distinct()
+    return df.dropDuplicates(list(keys))
 
 
 def materialize(df: DataFrame) -> DataFrame:
