@@ -267,3 +267,11 @@ def test_epoch_dates_in_named_zones(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert again[0] == dt.date(2022, 3, 10)
+
+
+def test_a_heavily_copied_session_counts_once(spark):
+    c, s, t = frames(spark)
+    hot_c = spark.createDataFrame([("s1", 1, "search")] * 3000, CHANNEL_SCHEMA)
+    hot_s = spark.createDataFrame([("s1", T(2022, 1, 5, 10))] * 3000, STAMP_SCHEMA)
+    heavy = reports.monthly_channel_summary(c.unionByName(hot_c), s.unionByName(hot_s), t)
+    assert rows(heavy) == rows(reports.monthly_channel_summary(c, s, t))

@@ -74,3 +74,10 @@ def test_each_input_scanned_once(spark, sf001, no_broadcast, name):
     text = plan_text(_job(name)(spark, sf001))
     scans = re.findall(r"Location: InMemoryFileIndex\(1 paths\)\[[^\]]*/([a-z_]+)\.parquet\]", text)
     assert len(scans) == len(set(scans)), scans
+
+
+def test_reload_copies_collapse_before_the_shuffle(spark, sf001, no_broadcast):
+    sessions = importlib.import_module("lodestar.jobs.sessions")
+    text = plan_text(sessions.monthly_channel_summary_report(spark, sf001))
+    # The dedupe of each session table starts with a map-side partial aggregate.
+    assert text.count("partial_first(") >= 2
