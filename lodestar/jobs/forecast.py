@@ -21,34 +21,42 @@ def _history(spark, d):
 
 
 def forecast_flatten(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per valid payload and forecast day (first seven days), with the payload's identity."""
     return forecast.flatten_forecast(_payloads(spark, source_dir))
 
 
 def forecast_payload_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payloads that cannot be loaded, with the first reason that applies."""
     return forecast.payload_quarantine(_payloads(spark, source_dir))
 
 
 def forecast_csv_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each valid payload's seven forecast days as 'date,temp,min,max' text lines."""
     return forecast.forecast_csv_lines(_payloads(spark, source_dir))
 
 
 def forecast_local_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """UTC and local (payload offset) calendar dates of each valid payload's forecast days."""
     return forecast.forecast_local_dates(_payloads(spark, source_dir))
 
 
 def forecast_history_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored forecast history collapsed to its newest row per location and day."""
     return forecast.history_latest(_history(spark, source_dir))
 
 
 def forecast_revision_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per location and day: how many fetches forecast it and how its temperature moved."""
     return forecast.revision_history(_payloads(spark, source_dir))
 
 
 def forecast_location_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per location: days with a usable fetch and days missed between the first and last."""
     return forecast.location_coverage(_payloads(spark, source_dir))
 
 
 def forecast_refresh_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Known and new forecast dates per location after each daily run, replayed in order."""
     return forecast.refresh_replay(_payloads(spark, source_dir))
 
 

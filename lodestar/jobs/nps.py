@@ -17,26 +17,32 @@ def _responses(spark, d):
 
 
 def daily_nps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily Net Promoter Score as a fraction in [-1, 1]."""
     return nps.daily_nps(_responses(spark, source_dir))
 
 
 def nps_daily_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day: responses by promoter, passive, detractor, NULL and out-of-range score."""
     return nps.daily_breakdown(_responses(spark, source_dir))
 
 
 def nps_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly Net Promoter Score with the number of scored responses."""
     return nps.monthly_nps(_responses(spark, source_dir))
 
 
 def nps_by_response_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net Promoter Score per hour of day of the response, over all days."""
     return nps.hourly_nps(_responses(spark, source_dir))
 
 
 def nps_rolling_7_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net Promoter Score over the seven days ending on each day with responses."""
     return nps.rolling_nps(_responses(spark, source_dir), 7)
 
 
 def sampled_daily_nps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily Net Promoter Score estimated from a 10% sample of responses."""
     return nps.sampled_daily_nps(_responses(spark, source_dir), fraction=0.1, seed=17)
 
 
