@@ -53,7 +53,9 @@ def with_text_shape(docs: DataFrame, text_column: str) -> tuple[DataFrame, list[
     rows = docs.select(*others, F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("_text"))
     rows = rows.withColumn("_words", F.array_remove(F.split("_text", SPACE), ""))
     shape = text_shape(F.col("_text"))
-    return rows.select(*others, *[column.alias(name) for name, column in shape.items()]), list(shape)
+    # Behind a generator the statistics are plain columns: no filter or rule repeats their work.
+    stats = F.inline(F.array(F.struct(*[column.alias(name) for name, column in shape.items()])))
+    return rows.select(*[F.col(f"`{c}`") for c in others], stats), list(shape)
 
 
 @dataclass
