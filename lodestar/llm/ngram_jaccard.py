@@ -200,6 +200,31 @@ def _block_links(members: DataFrame, percent: int) -> DataFrame:
             .select(*names, "id", "ngrams").mapInArrow(run, "id long, low long"))
 
 
+def _blocks(summaries: DataFrame, classes: DataFrame) -> DataFrame:
+    """(id, key, count): the documents of every block of two or more, without repeated blocks.
+
+    A pair that agrees in many ranges would be multiplied for each of them; of blocks with the same
+    documents, one is enough. Blocks of two follow from the aggregate alone; only for larger ones
+    the documents are looked up.
+    """
+    copied = broadcast_if_small(materialize(
+        summaries.join(classes.where("copies > 1"), list(_CLASS)).where(F.col("id") > F.col("first")).select("id")))
+    entries = summaries.join(copied, "id", "left_anti").select("id", F.explode("keys").alias("key"))
+    shared = materialize(
+        entries.groupBy("key").agg(F.count("*").alias("count"), F.min("id").alias("low"), F.max("id").alias("high"))
+        .where((F.col("count") > 1) & (F.col("low") < F.col("high")))
+        .groupBy("count", "low", "high", F.when(F.col("count") > 2, F.col("key")).alias("large"))
+        .agg(F.min("key").alias("key")))
+    pairs = shared.where("count = 2").select(F.explode(F.array("low", "high")).alias("id"), "key", "count")
+    large = materialize(entries.join(
+        broadcast_if_small(shared.where("count > 2").select("key", "count")), "key").select("id", "key", "count"))
+    distinct = (large.groupBy("key")
+                .agg(F.first("count").alias("count"), F.bit_xor(F.xxhash64("id")).alias("mark_a"),
+                     F.bit_xor(F.xxhash64("id", F.lit(1))).alias("mark_b"))
+                .groupBy("count", "mark_a", "mark_b").agg(F.min("key").alias("key")).select("key"))
+    return pairs.union(large.join(distinct, "key", "left_semi").select("id", "key", "count"))
+
+
 def _links(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate(part)) for part in zip(*found, strict=True)],
                                       ["id", "low"])
@@ -220,18 +245,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, lower: bo
                        F.col(text_column).cast("string").alias("text"))
     summaries = materialize(_summaries(rows, words, percent, lower))
     filled = summaries.where(F.col("id").isNotNull() & (F.col("size") > 0))
-    classes = filled.groupBy(*_CLASS).agg(F.min("id").alias("first"), F.count("*").alias("copies"),
-                                          F.any_value("keys").alias("keys"))
-    entries = classes.select(F.col("first").alias("id"), F.explode("keys").alias("key"))
-    shared = entries.groupBy("key").count().where("count > 1")
-    members = materialize(entries.join(shared, "key"))
-    # A pair that agrees in many ranges would be multiplied for each: of blocks with the same
-    # documents, one is enough.
-    blocks = (members.groupBy("key")
-              .agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64("id")).alias("mark_a"),
-                   F.bit_xor(F.hash("id")).alias("mark_b"))
-              .groupBy("count", "mark_a", "mark_b").agg(F.min("key").alias("key")).select("key"))
-    members = members.join(blocks, "key", "left_semi")
+    classes = materialize(filled.groupBy(*_CLASS).agg(F.min("id").alias("first"), F.count("*").alias("copies")))
+    members = _blocks(filled, classes)
     # Large blocks are cut into tiles of the product: a document goes to each tile of its part.
     parts = F.ceil(F.col("count") / BLOCK_ROWS).cast("int")
     own = F.pmod(F.xxhash64("id"), parts).cast("int")
