@@ -5,8 +5,9 @@ transpose counts the n-grams that two documents share. Two size-derived bounds k
 pairs that can pass:
 
 * Two sets similar enough to link differ in few n-grams. If the columns are cut into more ranges
-  than that, such a pair agrees wholly in at least one range. Only rows with an equal range form a
-  block of the product.
+  than that, such a pair agrees wholly in several ranges. Only rows with an equal range form a
+  block of the product; a document with too few such ranges is left out, and each of the others can
+  do without some of its most common ones.
 * Inside a block, overlap counts are accumulated by columns, and a pair is dropped unless its
   count reaches the least overlap that two sets of these sizes need.
 
@@ -22,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from lodestar.llm.components import connected_components
 from lodestar.llm.id_sets import broadcast_if_small
@@ -30,6 +32,7 @@ from lodestar.operators.relational import materialize
 
 LEVEL_GROWTH = 1.5
 BLOCK_ROWS = 512
+MOST_UNITED = 12
 LIGHT_COLUMN = 24
 _CLASS = ("size", "digest_a", "digest_b")
 
@@ -60,30 +63,32 @@ class SizeBounds:
             low, high = self._edges[level], self._edges[level + 1] - 1
             if high >= size and low <= 100 * size // self.percent:
                 differ = 2 * high * (100 - self.percent) // (100 + self.percent)
-                spare = 2 + differ // 12
+                spare = 2 + differ // 2
                 if differ:
                     found.append((level, differ + spare, spare))
         return found
 
 
-def range_keys(hashes: np.ndarray, bounds: SizeBounds) -> np.ndarray:
-    """Keys of the column ranges of one set, given as sorted hashes.
+def range_keys(hashes: np.ndarray, bounds: SizeBounds) -> list[tuple[int, np.ndarray]]:
+    """Keys of the column ranges of one set, given as sorted hashes, for each of its levels.
 
-    Equal keys mean equal content of the same range. Empty ranges say little and are left out
-    unless the set has so many that the ranges it shares with a partner might all be empty.
+    Equal keys mean equal content of the same range. With them comes the least number of keys that
+    the set shares with any partner. Empty ranges say little and are left out unless the set has
+    so many that the ranges it shares with a partner might all be empty.
     """
-    keys = []
+    found = []
     mixed = mix(hashes)
     for level, ranges, spare in bounds.levels(len(hashes)):
         part = ((hashes >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
         starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
         sums, filled = np.add.reduceat(mixed, starts), part[starts]
-        if ranges - len(filled) >= spare:
+        least = spare - (ranges - len(filled))
+        if least < 1:
             every = np.zeros(ranges, dtype=np.uint64)
             every[filled.astype(np.int64)] = sums
-            sums, filled = every, np.arange(ranges, dtype=np.uint64)
-        keys.append(mix(sums + mix(filled + np.uint64((level + 1) << 32))))
-    return np.concatenate(keys) if keys else np.zeros(0, dtype=np.uint64)
+            sums, filled, least = every, np.arange(ranges, dtype=np.uint64), 1
+        found.append((least, mix(sums + mix(filled + np.uint64((level + 1) << 32)))))
+    return found
 
 
 def _ngram_sets(batch: pa.RecordBatch, words: int, lower: bool) -> Iterator[np.ndarray]:
@@ -97,19 +102,27 @@ def _ngram_sets(batch: pa.RecordBatch, words: int, lower: bool) -> Iterator[np.n
 
 
 def _summaries(rows: DataFrame, words: int, percent: int, lower: bool) -> DataFrame:
+    """For each text and each of its levels: size and digest of its set, and its range keys.
+
+    A text always has a row with level 0.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bounds = SizeBounds(percent)
         for batch in chunks(batches):
-            sets = list(_ngram_sets(batch, words, lower))
-            yield pa.RecordBatch.from_arrays([
-                batch.column("id"),
-                pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([int(s.sum(dtype=np.uint64).view(np.int64)) for s in sets], pa.int64()),
-                pa.array([int(mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets], pa.int64()),
-                pa.array([range_keys(s, bounds).view(np.int64) for s in sets], pa.list_(pa.int64())),
-            ], ["id", *_CLASS, "keys"])
-
-    return rows.mapInArrow(run, "id long, size long, digest_a long, digest_b long, keys array<long>")
+            found, places = [], []
+            for place, own in enumerate(_ngram_sets(batch, words, lower)):
+                digests = own.sum(dtype=np.uint64).view(np.int64), mix(own).sum(dtype=np.uint64).view(np.int64)
+                levels = range_keys(own, bounds) if len(own) else []
+                for level, (least, keys) in enumerate(levels or [(1, np.zeros(0, np.uint64))]):
+                    places.append(place)
+                    found.append((len(own), *digests, level, least, keys.view(np.int64)))
+            *numbers, keys = zip(*found, strict=True)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(pa.array(places)), *[pa.array(column, pa.int64()) for column in numbers],
+                 pa.array(keys, pa.list_(pa.int64()))], ["id", *_CLASS, "level", "least", "keys"])
+
+    return rows.mapInArrow(run, "id long, size long, digest_a long, digest_b long, level long, least long, "
+                                "keys array<long>")
 
 
 def _sets(rows: DataFrame, words: int, lower: bool) -> DataFrame:
@@ -169,7 +182,7 @@ def link_labels(ids: np.ndarray, sets: list[np.ndarray], bounds: SizeBounds) ->
 
 def _block_links(members: DataFrame, percent: int) -> DataFrame:
     """(id, low) links of the blocks; a block's rows arrive together and sorted."""
-    names = ["key", "row", "column"]
+    names = ["whole", "key", "row", "column"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bounds = SizeBounds(percent)
@@ -184,11 +197,11 @@ def _block_links(members: DataFrame, percent: int) -> DataFrame:
         found: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in batches:
             columns = [batch.column(name).to_pylist() for name in [*names, "id", "ngrams"]]
-            for key, row, column, number, ngrams in zip(*columns, strict=True):
-                if (key, row, column) != block:
+            for *place, number, ngrams in zip(*columns, strict=True):
+                if place != block:
                     if len(held) > 1:
                         found.append(finish())
-                    block, held = (key, row, column), []
+                    block, held = place, []
                 held.append((number, ngrams))
             if found:
                 yield _links(found)
@@ -201,28 +214,41 @@ def _block_links(members: DataFrame, percent: int) -> DataFrame:
 
 
 def _blocks(summaries: DataFrame, classes: DataFrame) -> DataFrame:
-    """(id, key, count): the documents of every block of two or more, without repeated blocks.
+    """(id, key, whole, count): the documents of every block of two or more.
 
-    A pair that agrees in many ranges would be multiplied for each of them; of blocks with the same
-    documents, one is enough. Blocks of two follow from the aggregate alone; only for larger ones
-    the documents are looked up.
+    Most range keys are found in one document only. They are counted where they are aggregated, so
+    only the keys of documents that share enough of them move again.
     """
     copied = broadcast_if_small(materialize(
         summaries.join(classes.where("copies > 1"), list(_CLASS)).where(F.col("id") > F.col("first")).select("id")))
-    entries = summaries.join(copied, "id", "left_anti").select("id", F.explode("keys").alias("key"))
-    shared = materialize(
-        entries.groupBy("key").agg(F.count("*").alias("count"), F.min("id").alias("low"), F.max("id").alias("high"))
-        .where((F.col("count") > 1) & (F.col("low") < F.col("high")))
-        .groupBy("count", "low", "high", F.when(F.col("count") > 2, F.col("key")).alias("large"))
-        .agg(F.min("key").alias("key")))
-    pairs = shared.where("count = 2").select(F.explode(F.array("low", "high")).alias("id"), "key", "count")
-    large = materialize(entries.join(
-        broadcast_if_small(shared.where("count > 2").select("key", "count")), "key").select("id", "key", "count"))
-    distinct = (large.groupBy("key")
-                .agg(F.first("count").alias("count"), F.bit_xor(F.xxhash64("id")).alias("mark_a"),
-                     F.bit_xor(F.xxhash64("id", F.lit(1))).alias("mark_b"))
-                .groupBy("count", "mark_a", "mark_b").agg(F.min("key").alias("key")).select("key"))
-    return pairs.union(large.join(distinct, "key", "left_semi").select("id", "key", "count"))
+    levels = summaries.join(copied, "id", "left_anti")
+    entries = levels.select("id", "level", F.explode("keys").alias("key"))
+    alone = (entries.groupBy("key").agg(F.count("*").alias("count"), F.min("id").alias("id"),
+                                        F.min("level").alias("level"))
+             .where("count = 1").groupBy("id", "level").agg(F.count("*").alias("alone")))
+    open_levels = broadcast_if_small(materialize(
+        levels.select("id", "level", "least", F.size("keys").alias("all")).join(alone, ["id", "level"], "left")
+        .where(F.col("all") - F.coalesce("alone", F.lit(0)) >= F.col("least")).select("id", "level", "least")))
+    entries = entries.join(open_levels, ["id", "level"])
+    counts = entries.groupBy("key").agg(F.count("*").alias("count")).where("count > 1")
+    # A pair shares at least ``least`` keys, so both can leave out nearly half as many.
+    own = Window.partitionBy("id", "level")
+    members = materialize(
+        entries.join(counts, "key")
+        .select("id", "key", "least", F.count("*").over(own).alias("shared"),
+                F.row_number().over(own.orderBy(F.desc("count"), "key")).alias("rank"))
+        .where((F.col("shared") >= F.col("least")) & (F.col("rank") > F.floor((F.col("least") - 1) / 2)))
+        .select("id", "key"))
+    # A pair that agrees in many ranges would be multiplied for each of them. Blocks that hang
+    # together become one, unless that would be so large that the small ones are less work.
+    hung = members.join(members.groupBy("key").agg(F.min("id").alias("low")), "key").select("id", "low")
+    united = connected_components(hung)
+    small = united.groupBy("component").count().where(F.col("count") <= MOST_UNITED * BLOCK_ROWS)
+    united = materialize(united.join(small, "component").select(F.col("node").alias("id"), "component", "count"))
+    apart = members.join(united, "id", "left_anti")
+    large = apart.join(apart.groupBy("key").agg(F.count("*").alias("count")).where("count > 1"), "key")
+    return (united.select("id", F.col("component").alias("key"), F.lit(True).alias("whole"), "count")
+            .union(large.select("id", "key", F.lit(False), "count")))
 
 
 def _links(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
@@ -245,15 +271,15 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, lower: bo
                        F.col(text_column).cast("string").alias("text"))
     summaries = materialize(_summaries(rows, words, percent, lower))
     filled = summaries.where(F.col("id").isNotNull() & (F.col("size") > 0))
-    classes = materialize(filled.groupBy(*_CLASS).agg(F.min("id").alias("first"), F.count("*").alias("copies")))
+    classes = materialize(filled.where("level = 0").groupBy(*_CLASS).agg(F.min("id").alias("first"), F.count("*").alias("copies")))
     members = _blocks(filled, classes)
     # Large blocks are cut into tiles of the product: a document goes to each tile of its part.
     parts = F.ceil(F.col("count") / BLOCK_ROWS).cast("int")
     own = F.pmod(F.xxhash64("id"), parts).cast("int")
     members = materialize(
-        members.select("id", "key", own.alias("own"),
+        members.select("id", "whole", "key", own.alias("own"),
                        F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
-        .select("id", "key", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column")))
+        .select("id", "whole", "key", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column")))
     wanted = broadcast_if_small(members.select("id").distinct())
     sets = _sets(rows.join(wanted, "id", "left_semi"), words, lower).dropDuplicates(["id"])
     groups = connected_components(_block_links(members.join(sets, "id"), percent))
@@ -261,7 +287,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, lower: bo
     named = (classes.join(groups, F.col("first") == F.col("node"), "left")
              .select(*_CLASS, F.coalesce("component", "first").alias("component_id"))
              .where((F.col("copies") > 1) | F.col("component").isNotNull()))
-    result = summaries.select("id", *_CLASS).join(named, list(_CLASS), "left")
+    result = summaries.where("level = 0").select("id", *_CLASS).join(named, list(_CLASS), "left")
     return result.select(F.col("id").alias(id_column), F.col("size").alias("n_shingles"),
                          F.when(F.col("id").isNotNull() & (F.col("size") > 0),
                                 F.coalesce("component_id", "id")).otherwise(F.col("id")).alias("component_id"))
