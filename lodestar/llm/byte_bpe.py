@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lodestar.llm.text_batches import chunks
 
-CACHE_ENTRIES = 300_000
+CACHE_ENTRIES = 800_000
 # The published split pattern of this family of vocabularies.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _MIXED_SPACE = regex.compile(r"[^\S ] ")
@@ -112,28 +112,37 @@ class ByteBpe:
         owner = np.repeat(np.arange(len(words)), lengths)
         place = np.arange(len(symbols))
         done: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        ranks = np.full(len(symbols), _NO_RANK)
+        changed = np.arange(len(symbols))
         while len(symbols) > 1:
-            keys = symbols[:-1] * self.size + symbols[1:]
+            # Only pairs next to the last round's merges are new; the others keep their rank.
+            changed = changed[changed < len(symbols) - 1]
+            keys = symbols[changed] * self.size + symbols[changed + 1]
             found = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
-            ranks = np.where((self._keys[found] == keys) & (owner[:-1] == owner[1:]),
-                             self._ranks[found], _NO_RANK)
-            ranks = np.append(ranks, _NO_RANK)
+            ranks[changed] = np.where((self._keys[found] == keys) & (owner[changed] == owner[changed + 1]),
+                                      self._ranks[found], _NO_RANK)
             first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
             sizes = np.diff(np.append(first, len(owner)))
             lowest = np.repeat(np.minimum.reduceat(ranks, first), sizes)
             finished = lowest == _NO_RANK
             hit = np.flatnonzero((ranks == lowest) & ~finished)
+            keep = ~finished
+            fresh = np.zeros(len(symbols), dtype=bool)
             if len(hit):
                 # In a run such as "aaaa" the pairs overlap: every second one is merged.
                 run = np.maximum.accumulate(np.where(np.append(True, np.diff(hit) != 1),
                                                      np.arange(len(hit)), 0))
                 hit = hit[(np.arange(len(hit)) - run) % 2 == 0]
                 symbols[hit] = self._merged[ranks[hit]]
+                keep[hit + 1] = False
+                fresh[hit] = fresh[np.maximum(hit - 1, 0)] = True
             if finished.any():
                 done.append((place[finished], owner[finished], symbols[finished]))
-            keep = ~finished
-            keep[hit + 1] = False
-            symbols, owner, place = symbols[keep], owner[keep], place[keep]
+            ranks[-1] = _NO_RANK
+            symbols, owner, place, ranks = symbols[keep], owner[keep], place[keep], ranks[keep]
+            changed = np.flatnonzero(fresh[keep])
+            if len(ranks):
+                ranks[-1] = _NO_RANK
         done.append((place, owner, symbols))
         place, owner, symbols = (np.concatenate(part) for part in zip(*done, strict=True))
         return symbols[np.argsort(place)].astype(np.int32), np.bincount(owner, minlength=len(words))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from lodestar.llm.text_batches import chunks, text_bytes
 
 SPACE_MARK = "▁"
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 1_000_000
 _PRE_TOKEN = re.compile(" +[^ ]*")
 
 
