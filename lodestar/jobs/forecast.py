@@ -66,10 +66,10 @@ def forecast_revision_error(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def forecast_full_refresh(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
-    """Replace ``weather_forecast_fullrefresh`` with each location's current seven-day forecast."""
+    """Replace ``current_forecast`` with each location's current seven-day forecast."""
     database = database or fresh_database(spark, "warehouse")
     return full_refresh(forecast.current_forecast(_payloads(spark, source_dir)),
-                        f"{database}.weather_forecast_fullrefresh")
+                        f"{database}.current_forecast")
 
 
 def forecast_incremental_upsert(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:

@@ -83,8 +83,8 @@ def nps_summary_publish(spark: SparkSession, source_dir: str, database: str | No
 
 
 def nps_incremental_replication(spark: SparkSession, source_dir: str, database: str | None = None,
-                                batch_span: int = 250_000) -> DataFrame:
+                                batch_rows: int = 50_000_000) -> DataFrame:
     """Copy responses with ids above the replica's high mark, in id batches."""
     database = database or fresh_database(spark, "warehouse")
     return incremental_copy(spark, _responses(spark, source_dir), f"{database}.nps_replica",
-                            key="id", batch_span=batch_span)
+                            key="id", batch_rows=batch_rows)

@@ -175,6 +175,11 @@ def user_channel_path(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.user_channel_path(_channels(spark, source_dir), _stamps(spark, source_dir))
 
 
+def channel_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often users move from one channel to the next between successive sessions."""
+    return reports.channel_transitions(_channels(spark, source_dir), _stamps(spark, source_dir))
+
+
 def monthly_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Users per first-seen month and how many return each later month."""
     return reports.monthly_cohort_retention(_channels(spark, source_dir), _stamps(spark, source_dir))

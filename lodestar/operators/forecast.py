@@ -18,11 +18,11 @@ from lodestar.operators.relational import dedupe_on, latest_per_key, materialize
 
 FORECAST_DAYS = 7
 
-# Only the fields read below; numbers are doubles so 11 and 11.0 parse alike.
-PAYLOAD_SCHEMA = (
-    "timezone STRING, timezone_offset DOUBLE, "
-    "daily ARRAY<STRUCT<dt: DOUBLE, temp: STRUCT<day: DOUBLE, min: DOUBLE, max: DOUBLE>>>"
-)
+# Only the fields read below; numbers are doubles so 11 and 11.0 parse alike. The days stay text
+# until the needed ones are parsed, so a faulty later day does not matter.
+PAYLOAD_SCHEMA = "timezone STRING, timezone_offset DOUBLE, daily ARRAY<STRING>"
+DAY_SCHEMA = "dt DOUBLE, temp STRUCT<day: DOUBLE, min: DOUBLE, max: DOUBLE>"
+JSON_OPTIONS = {"allowNonNumericNumbers": "false"}
 
 # Reasons a payload cannot be loaded, in the order they are checked.
 REJECT_REASONS = ("null_body", "invalid_json", "short_daily", "missing_value")
@@ -35,15 +35,17 @@ def parse_payloads(payloads: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
     unless the payload is valid), ``timezone_offset`` and ``reason`` (NULL when
     valid, else the first failing check).
 
-    The JSON text is parsed once, where it is read, and only the small parsed
-    head travels through the shuffle that drops redelivered copies, never the
+    The JSON text is parsed where it is read, and only the small parsed head
+    travels through the shuffle that drops redelivered copies, never the
     (possibly long) body itself.
     """
     parsed = payloads.select("payload_id", "location_id", "fetched_at",
                              F.col("body").isNull().alias("_no_body"),
-                             F.json_object_keys("body").isNull().alias("_not_object"),
-                             F.from_json("body", PAYLOAD_SCHEMA).alias("_doc"))
-    head = F.slice("_doc.daily", 1, days)
+                             (F.json_object_keys("body").isNull() | ~F.col("body").rlike(r"\}\s*$")).alias("_not_object"),
+                             F.from_json("body", PAYLOAD_SCHEMA, JSON_OPTIONS).alias("_doc"))
+    parsed = parsed.withColumn("_head", F.transform(
+        F.slice("_doc.daily", 1, days), lambda day: F.from_json(day, DAY_SCHEMA, JSON_OPTIONS)))
+    head = F.col("_head")
     incomplete = F.exists(head, lambda e: e["dt"].isNull() | e["temp"]["day"].isNull()
                           | e["temp"]["min"].isNull() | e["temp"]["max"].isNull())
     reason = (F.when(F.col("_no_body"), "null_body")

@@ -38,7 +38,7 @@ def require_rows(df: DataFrame, name: str, min_rows: int = 1) -> None:
     """
     found = df.limit(min_rows).count()
     if found < min_rows:
-        raise ValueError(f"{name} didn't have any record" if min_rows == 1
+        raise ValueError(f"{name} has no rows" if min_rows == 1
                          else f"{name} has {found} rows, fewer than {min_rows}")
 
 

@@ -1,9 +1,9 @@
 """Copying operational tables into the warehouse.
 
 ``replicate_table`` is a full snapshot through a CSV staging area (extract,
-then empty-and-load). ``incremental_copy`` appends only keys above the highest
-key already copied, batch by batch, so a stopped run resumes where the last
-committed batch ended.
+then empty-and-load). ``incremental_copy`` appends only keys above a recorded
+mark, batch by batch, so a stopped run resumes where the last complete batch
+ended.
 """
 
 from __future__ import annotations
@@ -26,44 +26,42 @@ def replicate_table(spark: SparkSession, source: DataFrame, staging_path: str, s
     return bulk_load_csv(spark, staging_path, schema, target, truncate=True)
 
 
-def high_mark(spark: SparkSession, table: str, key: str):
-    """Largest ``key`` already copied into ``table`` (None when empty or missing)."""
-    database, name = split_name(table)
-    target = qualified(database, name)
-    if not spark.catalog.tableExists(target):
-        return None
-    return spark.table(target).agg(F.max(key)).first()[0]
+MARK_PROPERTY = "copied_up_to"
+
+
+def high_mark(spark: SparkSession, table: str) -> int | None:
+    """The key up to which ``table`` is known to be complete; None before the first batch."""
+    rows = spark.sql(f"SHOW TBLPROPERTIES {table}").where(F.col("key") == MARK_PROPERTY).collect()
+    return int(rows[0]["value"]) if rows else None
 
 
 def incremental_copy(spark: SparkSession, source: DataFrame, table: str, key: str = "id",
-                     batch_span: int = 1_000_000, max_batches: int | None = None) -> DataFrame:
-    """Append rows of ``source`` whose ``key`` exceeds the copied high mark, in key batches.
-
-    Each batch covers ``batch_span`` keys above the current mark, drops
-    repeated source rows (a repeated key repeats the whole row) and is appended
-    in one write; the mark is then re-read from the table itself, so progress
-    is exactly what was committed. ``max_batches`` stops early (a planned stop);
-    the next call resumes from the committed mark. A run with nothing new
-    writes nothing.
+                     batch_rows: int = 50_000_000, max_batches: int | None = None) -> DataFrame:
+    """Append rows of ``source`` whose whole-number ``key`` exceeds the recorded high mark.
+
+    New rows are cut into batches of about ``batch_rows`` by the keys that are there, so gaps
+    between keys cost nothing. The mark is recorded on the table only after a batch is complete.
+    What a killed run left behind lies above the mark; the next run leaves out the keys that have
+    arrived already. Repeated source rows (a repeated key repeats the whole row) are copied once.
+    ``max_batches`` stops early; the next call goes on from there.
     """
     database, name = split_name(table)
     target = qualified(database, name)
-    top = source.agg(F.max(key)).first()[0]
-    done = 0
-    while top is not None:
-        mark = high_mark(spark, target, key)
-        if mark is not None and mark >= top:
-            break
-        if max_batches is not None and done >= max_batches:
-            break
-        lo = mark
-        hi = (mark if mark is not None else source.agg(F.min(key)).first()[0] - 1) + batch_span
-        cond = F.col(key) <= F.lit(hi)
-        if lo is not None:
-            cond = cond & (F.col(key) > F.lit(lo))
-        batch = source.where(cond).dropDuplicates([key])
-        batch.write.mode("append").saveAsTable(target)
-        done += 1
     if not spark.catalog.tableExists(target):
         source.limit(0).write.saveAsTable(target)
+    mark = high_mark(spark, target)
+
+    def above(rows: DataFrame, low: int | None) -> DataFrame:
+        return rows if low is None else rows.where(F.col(key) > low)
+
+    count, top = above(source, mark).agg(F.count(key), F.max(key)).first()
+    batches = -(-count // batch_rows)
+    inner = [i / batches for i in range(1, batches)]
+    bounds = above(source, mark).agg(F.percentile_approx(key, inner)).first()[0] if inner else []
+    for high in sorted({*bounds, top} if count else ())[:max_batches]:
+        batch = above(source, mark).where(F.col(key) <= high).dropDuplicates([key])
+        left_behind = above(spark.table(target), mark).select(key)
+        batch.join(left_behind, key, "left_anti").select(source.columns).write.mode("append").saveAsTable(target)
+        spark.sql(f"ALTER TABLE {target} SET TBLPROPERTIES ('{MARK_PROPERTY}' = '{high}')")
+        mark = high
     return spark.table(target)

@@ -8,11 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Written and read identically on both sides of an extract.
+# Written and read identically on both sides of an extract. The writer makes a NULL an empty field
+# and an empty text "", so every text survives; an extract of one column would lose NULL rows.
 CSV_OPTIONS = {
     "header": "false",
-    "nullValue": "\\N",
-    "emptyValue": "",
     "quote": '"',
     "escape": '"',
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -23,6 +22,11 @@ CSV_OPTIONS = {
 }
 
 
+# What the reader puts in place of an empty field before it turns it into NULL. Without it, ""
+# would become NULL too.
+_READ_NULL = "\x00NULL\x00"
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Replace the extract at ``path`` with a fresh snapshot of ``df`` as CSV part files.
 
@@ -34,7 +38,7 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 def read_csv_extract(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read an extract written by :func:`export_csv` back with its declared schema."""
-    return (spark.read.schema(schema).options(**CSV_OPTIONS)
+    return (spark.read.schema(schema).options(**CSV_OPTIONS).option("nullValue", _READ_NULL)
             .option("multiLine", "true").option("mode", "FAILFAST").csv(path))
 
 
@@ -56,8 +60,8 @@ def bulk_load_csv(spark: SparkSession, path: str, schema: str, table: str,
     """Empty ``table`` (when ``truncate``) and load the staged extract into it.
 
     The table is created from the schema on a first run. The truncate and the
-    load are one ``INSERT OVERWRITE``, so readers never see a half-empty table
-    from a successful load.
+    load are one ``INSERT OVERWRITE``; a reader may fail or see no rows while it
+    runs.
     """
     staged = read_csv_extract(spark, path, schema)
     if not spark.catalog.tableExists(table):

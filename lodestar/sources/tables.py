@@ -37,11 +37,11 @@ def read_table_stream(spark: SparkSession, landing_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the Parquet files of one raw table as they land in ``landing_dir``.
 
-    ``file_glob`` selects the files of this table (default ``<name>.parquet`` or
-    ``<name>*.parquet`` parts); new files are picked up by later triggers.
+    ``file_glob`` selects the table: by default ``<name>.parquet``, which may be one file or a
+    folder of part files, and files named ``<name>-*.parquet``. New files are picked up by later
+    triggers.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", file_glob or f"{name}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+    return reader.parquet(f"{landing_dir.rstrip('/')}/{file_glob or name + '{,-*}.parquet'}")

@@ -11,6 +11,8 @@ from lodestar.jobs.nps import publish_nps_summary
 from lodestar.plans.publish import (
     build_summary_table, create_table_as, create_table_like, insert_by_name, publish, rename_table, versions,
 )
+from lodestar.operators import forecast
+from lodestar.operators.names import last_valid_file
 from lodestar.plans.replication import incremental_copy, replicate_table
 from lodestar.session import fresh_database, fresh_path
 from lodestar.sources.csv_files import export_csv, read_csv_extract
@@ -78,7 +80,7 @@ def test_csv_refresh_runs(spark):
 
 def test_forecast_refresh_and_incremental_sequences(spark):
     db = fresh_database(spark, "t")
-    refresh, history = f"{db}.weather_forecast_fullrefresh", f"{db}.weather_forecast"
+    refresh, history = f"{db}.current_forecast", f"{db}.weather_forecast"
     runs = [payload_frame(spark, [(d, 1, T(2022, 3, 9 + d - 1, 3), payload(T(2022, 3, 9 + d - 1, 3), 10.0 * d))])
             for d in (1, 2, 3)]
     expected_incremental = [7, 8, 9]
@@ -126,11 +128,12 @@ def test_incremental_copy_resumes(spark):
     db = fresh_database(spark, "t")
     rows = [(i, T(2022, 1, 1) + dt.timedelta(minutes=i), i % 11) for i in range(1, 101)]
     src = spark.createDataFrame(rows + rows[:10], NPS_SCHEMA)
-    incremental_copy(spark, src, f"{db}.replica", batch_span=30, max_batches=2)
-    assert spark.table(f"{db}.replica").count() == 60
-    out = incremental_copy(spark, src, f"{db}.replica", batch_span=30)
+    incremental_copy(spark, src, f"{db}.replica", batch_rows=30, max_batches=2)
+    first = sorted(r.id for r in spark.table(f"{db}.replica").collect())
+    assert first == list(range(1, len(first) + 1)) and 30 <= len(first) <= 60
+    out = incremental_copy(spark, src, f"{db}.replica", batch_rows=30)
     assert bag(out) == sorted(rows, key=repr)
-    assert incremental_copy(spark, src, f"{db}.replica", batch_span=30).count() == 100
+    assert incremental_copy(spark, src, f"{db}.replica", batch_rows=30).count() == 100
 
 
 def test_jdbc_round_trip(spark):
@@ -191,7 +194,7 @@ def test_refresh_from_csv_files(spark, tmp_path):
 
 def test_forecast_refresh_replaces_only_fetched_locations(spark):
     db = fresh_database(spark, "t")
-    table = f"{db}.weather_forecast_fullrefresh"
+    table = f"{db}.current_forecast"
     both = payload_frame(spark, [(1, 1, T(2022, 3, 9, 3), payload(T(2022, 3, 9, 3), 1.0)),
                                  (2, 2, T(2022, 3, 9, 3), payload(T(2022, 3, 9, 3), 2.0))])
     load_forecast_run(both, table, incremental=False)
@@ -209,3 +212,42 @@ def test_append_load_adds_each_file_once(spark, sf001):
     assert name_gender_append_load(spark, sf001, db).count() == first
     assert spark.table(f"{db}.name_gender_quarantine").count() == \
         spark.table(f"{db}.name_gender_quarantine").select("file_name").distinct().count()
+
+
+def test_incremental_copy_passes_gaps_and_half_written_batches(spark):
+    db = fresh_database(spark, "s")
+    source = spark.createDataFrame([(i, i % 11) for i in [1, 2, 2, 3, 10**9, 10**9 + 5]], "id BIGINT, score INT")
+    incremental_copy(spark, source, f"{db}.replica", batch_rows=2, max_batches=1)
+    # A killed run has left a row above the mark.
+    spark.createDataFrame([(10**9, 10**9 % 11)], "id BIGINT, score INT").write.mode("append").saveAsTable(f"{db}.replica")
+    out = incremental_copy(spark, source, f"{db}.replica", batch_rows=2)
+    assert sorted(r[0] for r in out.collect()) == [1, 2, 3, 10**9, 10**9 + 5]
+
+
+def test_csv_extract_keeps_every_text(spark):
+    # Made-up texts that resemble markers of empty and missing values.
+    texts = ["", None, "\\N", '"', '""', "a,b", "line\nbreak", " x ", "null"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id INT, text STRING")
+    path = fresh_path(spark, "extract")
+    export_csv(rows, path)
+    assert dict(map(tuple, read_csv_extract(spark, path, "id INT, text STRING").collect())) == dict(enumerate(texts))
+
+
+def test_last_valid_file_may_hold_a_header_only(spark):
+    lines = spark.createDataFrame([("a", 1, "name,gender"), ("a", 2, "x,F"), ("b", 1, "name,gender"),
+                                   ("c", 1, "name,gender"), ("c", 2, "x,F,extra")],
+                                  "file_name STRING, line_no BIGINT, line STRING")
+    assert last_valid_file(lines).collect() == []
+    assert [tuple(r) for r in last_valid_file(lines.where("file_name = 'a'")).collect()] == [("x", "F")]
+
+
+def test_payloads_are_judged_exactly(spark):
+    day = '{"dt": 1, "temp": {"day": 1, "min": 0, "max": 2}}'
+    nan = day.replace('"day": 1', '"day": "NaN"')
+    # Made-up payloads: text behind the object, a NaN, and a faulty eighth day.
+    bodies = {1: f'{{"daily": [{",".join([day] * 7)}]}} x', 2: f'{{"daily": [{",".join([nan] * 7)}]}}',
+              3: f'{{"daily": [{",".join([day] * 7)}, 5]}}', 4: f'{{"daily": [{",".join([day] * 7)}]}}'}
+    rows = spark.createDataFrame(list(bodies.items()), "payload_id BIGINT, body STRING").selectExpr(
+        "payload_id", "1L AS location_id", "TIMESTAMP_NTZ '2022-01-01' AS fetched_at", "body")
+    assert {r["payload_id"]: r["reason"] for r in forecast.parse_payloads(rows).collect()} == {
+        1: "invalid_json", 2: "missing_value", 3: None, 4: None}
