@@ -177,10 +177,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20, id_column: str =
     settled = broadcast_if_small(alone.where("clean").select("id"))
     open_rows = (known.join(settled, "id", "left_anti")
                  .join(alone.where("not clean").select("id", "alone"), "id", "left"))
-    firsts = materialize(
-        _window_hashes(open_rows, length).select("id", F.explode("windows").alias("window"))
-        .groupBy("window").agg(F.min("id").alias("id"))
-        .groupBy("id").agg(F.collect_list("window").alias("firsts")))
+    # Not stored: within one plan, Spark shuffles the texts once for this step and the last.
+    firsts = (_window_hashes(open_rows, length).select("id", F.explode("windows").alias("window"))
+              .groupBy("window").agg(F.min("id").alias("id"))
+              .groupBy("id").agg(F.collect_list("window").alias("firsts")))
     result = (_cut(open_rows.join(firsts, "id", "left"), length)
               .union(_untouched(known.join(settled, "id", "left_semi")))
               .union(_untouched(rows.where(F.col("id").isNull()))))
