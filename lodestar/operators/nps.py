@@ -111,13 +111,15 @@ def rolling_nps(responses: DataFrame, window_days: int = 7) -> DataFrame:
 
 
 def sampled_daily_nps(responses: DataFrame, fraction: float = 0.1, seed: int = 17) -> DataFrame:
-    """Daily NPS estimated from a Bernoulli sample of distinct responses.
+    """Daily NPS estimated from a random sample of distinct responses.
 
-    Returns ``date, sampled_responses, nps_score``; the sample is drawn per
-    partition (no shuffle), so the estimate costs a fraction of a full pass
-    over the aggregated data. A fixed ``seed`` makes reruns repeatable.
+    Returns ``date, sampled_responses, nps_score``. A hash of the id and ``seed`` chooses the
+    responses before copies are removed, so only the sample is shuffled and a rerun takes the same
+    responses whatever the file layout.
     """
-    sample = distinct_responses(responses).sample(fraction=fraction, seed=seed)
+    parts = 1_000_000
+    chosen = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(parts)) < round(fraction * parts)
+    sample = distinct_responses(responses.where(chosen))
     counts = score_counts(sample, day_label("created_at"), "date")
     return counts.select("date", F.col("n").alias("sampled_responses"),
                          F.when(F.col("date").isNull(), F.when(F.col("n") > 0, F.lit(0.0)))

@@ -1,9 +1,8 @@
 """Session factory and shared work areas.
 
 Jobs that write tables or streaming checkpoints need a folder every executor can
-reach. The cluster names it in ``spark.checkpoint.dir``; when that is unset (a
-laptop or a test) we fall back to a folder under the session's warehouse
-directory and register it as the checkpoint directory.
+reach. The cluster names it in ``spark.checkpoint.dir``. Only a session on one
+machine may leave it unset; it then uses a folder under its warehouse directory.
 """
 
 from __future__ import annotations
@@ -25,6 +24,7 @@ _DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Exact streaming dedup and stream-stream joins keep large state; RocksDB keeps it off-heap,
     # and changelog checkpointing uploads only each batch's changes instead of snapshots.
     "spark.sql.streaming.stateStore.providerClass":
@@ -52,11 +52,16 @@ def build_session(app_name: str = "lodestar", master: str | None = None,
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder for staged tables and checkpoints of this session."""
+    """Shared folder for staged tables and checkpoints of this session.
+
+    Raises ValueError on a cluster that names none: executors can't see the driver's own folders.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
