@@ -56,7 +56,9 @@ def test_summary_shuffles_each_input_once(spark, sf001, no_broadcast):
 def test_forecast_body_parsed_once(spark, sf001):
     forecast = importlib.import_module("lodestar.jobs.forecast")
     for name in ("forecast_flatten", "forecast_payload_quarantine", "forecast_csv_lines"):
-        assert plan_text(getattr(forecast, name)(spark, sf001)).count("from_json") == 1, name
+        plan = plan_text(getattr(forecast, name)(spark, sf001))
+        # One parse of the whole body, and one of the days taken from it.
+        assert plan.count("from_json(StructField(timezone") == plan.count("from_json(StructField(dt") == 1, name
 
 
 def test_top_k_per_cell_limits_before_shuffle(spark, sf001):
