@@ -14,6 +14,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ from lodestar.llm.text_batches import chunks
 CACHE_ENTRIES = 800_000
 # The published split pattern of this family of vocabularies.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_MIXED_SPACE = regex.compile(r"[^\S ] ")
+# A space behind other white space, in the syntax of Arrow's matcher.
+MIXED_SPACE = (r"[\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}] ")
 _NO_RANK = np.iinfo(np.int64).max
 
 
@@ -50,26 +52,24 @@ class _IdLists:
     def __init__(self) -> None:
         self.rows: dict[str, int] = {}
         self._ids = np.zeros(0, dtype=np.int32)
-        self._sizes = np.zeros(0, dtype=np.int64)
+        self._sizes = self._starts = np.zeros(0, dtype=np.int64)
 
     def add(self, strings: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
         self.rows.update(zip(strings, range(len(self._sizes), len(self._sizes) + len(strings)), strict=True))
         self._ids, self._sizes = np.append(self._ids, ids), np.append(self._sizes, sizes)
         self._starts = np.cumsum(self._sizes) - self._sizes
 
-    def join(self, lists: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the strings of all lists, joined, and the bounds of each list in them."""
-        rows, sizes, bounds = self.measure(lists)
-        return self._ids[_spread(self._starts[rows], sizes)], bounds
+    def find(self, strings: list[str]) -> np.ndarray:
+        """Rows of known strings."""
+        return np.fromiter(map(self.rows.__getitem__, strings), dtype=np.int64, count=len(strings))
 
-    def measure(self, lists: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Rows and sizes of the strings of all lists, and the bounds of each list's ids."""
-        counts = np.array([len(own) for own in lists], dtype=np.int64)
-        rows = np.fromiter(map(self.rows.__getitem__, chain.from_iterable(lists)),
-                           dtype=np.int64, count=counts.sum())
-        sizes = self._sizes[rows]
-        ends = np.append(0, np.cumsum(sizes))
-        return rows, sizes, ends[np.append(0, np.cumsum(counts))]
+    def sizes(self, rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Bounds of the ids of consecutive lists, which hold ``counts`` rows each."""
+        return np.append(0, np.cumsum(self._sizes[rows]))[np.append(0, np.cumsum(counts))]
+
+    def join(self, rows: np.ndarray) -> np.ndarray:
+        """The ids of all rows, joined."""
+        return self._ids[_spread(self._starts[rows], self._sizes[rows])]
 
 
 class ByteBpe:
@@ -100,6 +100,7 @@ class ByteBpe:
         self._pattern = regex.compile(SPLIT_PATTERN)
         names = sorted(self._special, key=len, reverse=True)
         self._special_pattern = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
+        self._uncuttable = "|".join([MIXED_SPACE, *map(regex.escape, names)])
         self._forget()
 
     def _forget(self) -> None:
@@ -148,21 +149,10 @@ class ByteBpe:
         return symbols[np.argsort(place)].astype(np.int32), np.bincount(owner, minlength=len(words))
 
     def _split(self, text: str) -> list[str]:
-        """Keys of the units of a text; :meth:`_literal` gives a unit's text.
-
-        A pre-token never holds a space behind another character, so a text can be cut before each
-        single space, which is cheaper than matching the pattern. Only where white space is mixed
-        or repeated, pre-tokens depend on what follows and the pattern cuts the whole text.
-        """
-        if self._special_pattern is not None and self._special_pattern.search(text):
-            parts = self._special_pattern.split(text)
-            return list(chain.from_iterable([part + " "] if i % 2 else self._split(part)
-                                            for i, part in enumerate(parts)))
-        if "  " in text or _MIXED_SPACE.search(text):
-            return [word + " " for word in self._pattern.findall(text)]
-        units = text.split(" ")
-        units[0] += " "
-        return units
+        """Keys of the pre-tokens and special tokens of a text; :meth:`_literal` gives their text."""
+        parts = self._special_pattern.split(text) if self._special_pattern else [text]
+        return [unit + " " for i, part in enumerate(parts)
+                for unit in ([part] if i % 2 else self._pattern.findall(part))]
 
     @staticmethod
     def _literal(unit: str) -> str:
@@ -170,9 +160,19 @@ class ByteBpe:
 
     def _learn(self, units: list[str]) -> None:
         """Encode units that are not known yet; each distinct pre-token is merged once."""
-        words = [[text] if (text := self._literal(unit)) in self._special
-                 else self._pattern.findall(text) for unit in units]
-        new = list(set(chain.from_iterable(words)).difference(self._words.rows))
+        # Units with no white space at their ends split alike alone and in a row, which is cheaper.
+        simple = [unit for unit in units if unit and not (unit[0].isspace() or unit[-1].isspace())]
+        words = self._pattern.findall(" " + " ".join(simple)) if simple else []
+        firsts = np.flatnonzero(np.fromiter((word[0] == " " for word in words), dtype=bool, count=len(words)))
+        counts = np.diff(np.append(firsts, len(words)))
+        if len(simple) < len(units):
+            others = list(set(units).difference(simple))
+            split = [[text] if (text := self._literal(unit)) in self._special
+                     else self._pattern.findall(text) for unit in others]
+            words += chain.from_iterable(split)
+            counts = np.append(counts, [len(own) for own in split])
+            simple += others
+        new = list(set(words).difference(self._words.rows))
         plain = [word for word in new if word not in self._special]
         if plain:
             self._words.add(plain, *self.merge([word.encode() for word in plain]))
@@ -180,30 +180,61 @@ class ByteBpe:
             special = [word for word in new if word in self._special]
             self._words.add(special, np.array([self._special[word] for word in special], np.int32),
                             np.ones(len(special), dtype=np.int64))
-        ids, bounds = self._words.join(words)
-        self._units.add(units, ids, np.diff(bounds))
+        rows = self._words.find(words)
+        self._units.add(simple, self._words.join(rows), np.diff(self._words.sizes(rows, counts)))
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _rows(self, units: list[str]) -> np.ndarray:
+        new = list(set(units).difference(self._units.rows))
+        if new:
+            self._learn(new)
+        return self._units.find(units)
+
+    def _unit_rows(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Cached rows of the units of all texts, joined, and the number of units of each text.
+
+        A pre-token never holds a space behind another character, so a text can be cut before each
+        single space, which Arrow does for many texts at once; only distinct units become Python
+        strings. Where white space is mixed or repeated, pre-tokens depend on what follows, and
+        special tokens may hold anything: such texts are cut whole by the patterns.
+        """
+        if len(self._units.rows) > CACHE_ENTRIES:
+            self._forget()
+        texts = pc.fill_null(texts, "")
+        whole = pc.match_substring_regex(texts, self._uncuttable).to_numpy(zero_copy_only=False)
+        counts = np.zeros(len(texts), dtype=np.int64)
+        parts = []
+        if not whole.all():
+            lists = pc.split_pattern(texts.filter(pa.array(~whole)), " ")
+            first = lists.offsets.to_numpy()
+            units = lists.values.dictionary_encode()
+            rows = self._rows(units.dictionary.to_numpy(zero_copy_only=False).tolist())[units.indices.to_numpy()]
+            # Nothing stands before a text's first unit, so it has no leading space.
+            rows[first[:-1]] = self._rows([unit + " " for unit in lists.values.take(pa.array(first[:-1])).to_pylist()])
+            counts[~whole] = np.diff(first)
+            parts.append((~whole, rows))
+        if whole.any():
+            split = [self._split(text) for text in texts.filter(pa.array(whole)).to_pylist()]
+            counts[whole] = [len(own) for own in split]
+            parts.append((whole, self._rows(list(chain.from_iterable(split)))))
+        if len(parts) == 1:
+            return parts[0][1], counts
+        starts = np.cumsum(counts) - counts
+        joined = np.zeros(counts.sum(), dtype=np.int64)
+        for own, rows in parts:
+            joined[_spread(starts[own], counts[own])] = rows
+        return joined, counts
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts, joined, and the bounds of each text in them.
 
-        A special token's string inside a text becomes that special token.
+        A special token's string inside a text becomes that special token. A null text is empty.
         """
-        units = self._known_units(texts)
-        return self._units.join(units)
+        rows, counts = self._unit_rows(texts)
+        return self._units.join(rows), self._units.sizes(rows, counts)
 
-    def count(self, texts: list[str]) -> np.ndarray:
+    def count(self, texts: pa.Array) -> np.ndarray:
         """Number of tokens of each text."""
-        units = self._known_units(texts)
-        return np.diff(self._units.measure(units)[2])
-
-    def _known_units(self, texts: list[str]) -> list[list[str]]:
-        units = [self._split(text) for text in texts]
-        if len(self._units.rows) > CACHE_ENTRIES:
-            self._forget()
-        new = list(set(chain.from_iterable(units)).difference(self._units.rows))
-        if new:
-            self._learn(new)
-        return units
+        return np.diff(self._units.sizes(*self._unit_rows(texts)))
 
     def special_id(self, name: str) -> int:
         return self._special[name]
@@ -232,7 +263,7 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, decoded: bool = False,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = shared_vocabulary(tokenizer_json)
         for batch in chunks(batches):
-            ids, bounds = bpe.encode([text or "" for text in batch.column("text").to_pylist()])
+            ids, bounds = bpe.encode(batch.column("text"))
             lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))
             columns, names = [batch.column("id"), lists], ["id", "ids"]
             if decoded:

@@ -72,7 +72,7 @@ def _token_counts(rows: DataFrame, tokenizer_json: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = shared_vocabulary(tokenizer_json)
         for batch in chunks(batches):
-            counts = bpe.count([text or "" for text in batch.column("text").to_pylist()])
+            counts = bpe.count(batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(counts + 1, pa.int64())], ["id", "size"])
 
     return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, size long")
@@ -84,7 +84,7 @@ def _pieces(rows: DataFrame, tokenizer_json: str, end_id: int, length: int, coun
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = shared_vocabulary(tokenizer_json)
         for batch in chunks(batches):
-            ids, bounds = bpe.encode([text or "" for text in batch.column("text").to_pylist()])
+            ids, bounds = bpe.encode(batch.column("text"))
             offsets = batch.column("offset").to_numpy()
             sequences, places, found = [], [], []
             for first, last, offset in zip(bounds[:-1], bounds[1:], offsets, strict=True):
