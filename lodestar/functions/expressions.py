@@ -97,8 +97,9 @@ def plain_double_text(x: Column | str, max_digits: int = 17) -> Column:
     At least one digit follows the point (11 -> '11.0', -0.0 -> '-0.0') and no
     exponent is used. Candidates with 1, 2, ... fractional digits are tried in
     order and the first that round-trips wins; the CASE stops at the first hit,
-    so typical two-decimal values cost two or three formats. Tiny magnitudes
-    that need more fractional digits go through an exact decimal instead.
+    so typical two-decimal values cost two or three formats. Numbers that need
+    more fractional digits are formatted with an exponent, again by the fewest
+    digits that read back, and their decimal point is then moved.
     """
     c = _col(x).cast("double")
     expr = None
@@ -106,8 +107,13 @@ def plain_double_text(x: Column | str, max_digits: int = 17) -> Column:
         candidate = F.format_string(f"%.{digits}f", c)
         cond = candidate.cast("double") == c
         expr = F.when(cond, candidate) if expr is None else expr.when(cond, candidate)
-    exact = F.regexp_replace(c.try_cast("decimal(38,30)").cast("string"), "0+$", "")
-    exact = F.when(exact.endswith("."), F.concat(exact, F.lit("0"))).otherwise(exact)
-    # Below about 1e-30 no plain form fits; fall back to Spark's own (exponent) text.
-    exact = F.when(exact.cast("double") == c, exact).otherwise(c.cast("string"))
-    return F.when(c.isNull(), F.lit(None)).otherwise(expr.otherwise(exact))
+    short = F.coalesce(*[F.when(text.cast("double") == c, text)
+                         for text in (F.format_string(f"%.{digits}e", c) for digits in range(17))])
+    return F.when(c.isNotNull(), expr.otherwise(F.transform(F.array(short), _without_exponent)[0]))
+
+
+def _without_exponent(text: Column) -> Column:
+    """Plain decimal text of a number such as '-1.25e-20'."""
+    digits = F.regexp_replace(F.regexp_extract(text, r"([0-9.]+)e", 1), r"\.", "")
+    zeros = F.repeat(F.lit("0"), F.regexp_extract(text, r"e-([0-9]+)", 1).cast("int") - 1)
+    return F.concat(F.when(text.startswith("-"), "-").otherwise(""), F.lit("0."), zeros, digits)

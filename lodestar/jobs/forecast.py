@@ -9,6 +9,7 @@ from lodestar.plans.publish import full_refresh, publish
 from lodestar.plans.upsert import incremental_upsert
 from lodestar.session import fresh_database
 from lodestar.sources.jdbc import read_jdbc, write_jdbc
+from lodestar.sources.json_files import read_payload_files
 from lodestar.sources.tables import read_table
 
 
@@ -130,3 +131,9 @@ def load_forecast_run(payloads: DataFrame, table: str, incremental: bool = True)
         others = spark.table(table).join(fresh.select("location_id").distinct(), "location_id", "left_anti")
         fresh = others.unionByName(fresh)
     return full_refresh(fresh, table)
+
+
+def load_forecast_files(spark: SparkSession, path: str, location_id: int, table: str,
+                        incremental: bool = True) -> DataFrame:
+    """:func:`load_forecast_run` over a folder of landed JSON responses for one location."""
+    return load_forecast_run(read_payload_files(spark, path, location_id), table, incremental)

@@ -233,16 +233,19 @@ def revision_error_by_horizon(payloads: DataFrame, days: int = FORECAST_DAYS) ->
     UTC fetch date, and its error is the absolute difference between its temp
     and the temp of the latest payload (by fetched_at, then payload_id) for the
     same location and day. Per (location_id, horizon): ``forecasts``,
-    ``mean_abs_change`` and ``max_abs_change``. The final temp comes from a
-    window over (location, day), whose size is bounded by the fetches of one
-    week, so the payloads are parsed once.
+    ``mean_abs_change`` and ``max_abs_change``. The flattened rows are stored
+    once; the final temps are an aggregate over them, joined back, so a location
+    fetched very often is not gathered in one task.
     """
-    rows = flatten_forecast(payloads, days)
-    same_day = Window.partitionBy("location_id", "date")
-    final = F.max_by("temp", F.struct("fetched_at", "payload_id")).over(same_day)
-    diffs = rows.select("location_id",
-                        F.datediff("date", F.to_date("fetched_at")).alias("horizon"),
-                        F.abs(F.col("temp") - final).alias("change"))
+    rows = materialize(flatten_forecast(payloads, days))
+    # Keys may be NULL, which a plain join would lose.
+    finals = (rows.groupBy("location_id", "date")
+              .agg(F.max_by("temp", F.struct("fetched_at", "payload_id")).alias("final"))
+              .withColumnsRenamed({"location_id": "_location", "date": "_date"}))
+    same_day = F.col("location_id").eqNullSafe(F.col("_location")) & F.col("date").eqNullSafe(F.col("_date"))
+    diffs = rows.join(finals, same_day).select(
+        "location_id", F.datediff("date", F.to_date("fetched_at")).alias("horizon"),
+        F.abs(F.col("temp") - F.col("final")).alias("change"))
     return (diffs.groupBy("location_id", "horizon")
             .agg(F.count(F.lit(1)).alias("forecasts"), F.avg("change").alias("mean_abs_change"),
                  F.max("change").alias("max_abs_change")))

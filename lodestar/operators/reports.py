@@ -414,11 +414,13 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """``table_name, row_count, distinct_rows`` for each named table (NULLs equal NULLs).
 
     One aggregate per table: rows are grouped on all columns (partial counts
-    before the shuffle), then the groups and their sizes are summed.
+    before the shuffle), then the groups and their sizes are summed. Texts are
+    grouped by their SHA-256 digest, so long ones never cross the network.
     """
     parts = []
     for name, df in tables.items():
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        keys = [F.unhex(F.sha2(c, 256)).alias(c) if kind == "string" else F.col(c) for c, kind in df.dtypes]
+        groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
         parts.append(groups.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("row_count"),
                                 F.count(F.lit(1)).alias("distinct_rows"))
                      .select(F.lit(name).alias("table_name"), "row_count", "distinct_rows"))

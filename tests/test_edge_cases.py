@@ -243,7 +243,8 @@ def test_very_long_fields_parse(spark):
 
 def test_plain_double_text_round_trips(spark):
     from lodestar.functions import plain_double_text
-    values = [11.0, -0.0, 18.45, 0.1 + 0.2, 1e-7, 1.2345678901234567e-10, 1e16, 123456789.125, -40.0]
+    values = [11.0, -0.0, 18.45, 0.1 + 0.2, 1e-7, 1.2345678901234567e-10, 1.2345678901234567e-20,
+              -2.5e-300, 5e-324, 1e16, 123456789.125, -40.0]
     df = spark.createDataFrame([(v,) for v in values], "x DOUBLE")
     got = {r["x"]: r["t"] for r in df.select("x", plain_double_text("x").alias("t")).collect()}
     assert got[11.0] == "11.0" and got[18.45] == "18.45" and got[1e-7] == "0.0000001"
@@ -275,3 +276,29 @@ def test_a_heavily_copied_session_counts_once(spark):
     hot_s = spark.createDataFrame([("s1", T(2022, 1, 5, 10))] * 3000, STAMP_SCHEMA)
     heavy = reports.monthly_channel_summary(c.unionByName(hot_c), s.unionByName(hot_s), t)
     assert rows(heavy) == rows(reports.monthly_channel_summary(c, s, t))
+
+
+def test_revision_error_by_horizon(spark):
+    fetches = [(1, 1, T(2022, 3, 9, 3), payload(T(2022, 3, 9, 3), 10.0)), (2, 1, T(2022, 3, 10, 3), payload(T(2022, 3, 10, 3), 13.0)),
+               (3, None, T(2022, 3, 9, 3), payload(T(2022, 3, 9, 3), 1.0))]
+    out = {(r["location_id"], r["horizon"]): (r["forecasts"], r["mean_abs_change"], r["max_abs_change"])
+           for r in forecast.revision_error_by_horizon(payload_frame(spark, fetches)).collect()}
+    # The first fetch said 11 for the 10th, the second 13; only its own day 0 was never revised.
+    assert out[(1, 0)] == (2, 0.0, 0.0) and out[(1, 1)] == (2, 1.0, 2.0) and out[(None, 3)] == (1, 0.0, 0.0)
+
+
+def test_row_counts_tell_null_from_empty_text(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 1), ("", 1), (None, 1), (None, 1), ("a", None)], "t STRING, n INT")
+    assert rows(reports.row_counts({"x": df})) == [("x", 6, 4)]
+
+
+def test_landed_json_files_load(spark, tmp_path):
+    from lodestar.jobs.forecast import load_forecast_files
+    from lodestar.session import fresh_database
+    table = f"{fresh_database(spark, 's')}.history"
+    (tmp_path / "a.json").write_text(payload(T(2022, 3, 9, 3), 11.0).replace(", ", ",\n"))
+    assert load_forecast_files(spark, str(tmp_path), 5, table).count() == 7
+    (tmp_path / "b.json").write_text('{"daily": [')
+    with pytest.raises(ValueError, match="invalid_json"):
+        load_forecast_files(spark, str(tmp_path), 5, table)
+    assert {r["location_id"] for r in spark.table(table).collect()} == {5}
