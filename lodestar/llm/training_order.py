@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lodestar.llm.byte_bpe import shared_vocabulary
-from lodestar.llm.id_sets import MOST_BROADCAST
+from lodestar.llm.id_sets import MOST_BROADCAST, broadcast_if_small
 from lodestar.llm.text_batches import chunks, mix
 from lodestar.operators.relational import materialize
 from lodestar.session import fresh_path
@@ -55,17 +55,19 @@ def slot_column(numbers: Column, count: int, key: int) -> Column:
 
 
 def stream_offsets(counts: DataFrame, parts: int) -> DataFrame:
-    """(id, size, offset): where each document begins in the stream ordered by id.
+    """(id, key, size, offset, copy): where each document begins in the stream ordered by id and key.
 
-    Sums are taken inside ranges of ids and then over the few ranges, never over all rows at once.
+    ``copy`` numbers the rows that agree in both. Sums are taken inside ranges of ids and then over the few ranges, never over all rows at once.
     """
-    ranged = materialize(counts.repartitionByRange(parts, "id").withColumn("part", F.spark_partition_id()))
+    ranged = materialize(counts.repartitionByRange(parts, "id", "key").withColumn("part", F.spark_partition_id()))
     totals = ranged.groupBy("part").agg(F.sum("size").alias("total"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))
-    inside = Window.partitionBy("part").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("part").orderBy("id", "key").rowsBetween(Window.unboundedPreceding, -1)
+    copies = Window.partitionBy("part", "id", "key").orderBy("size")
     return (ranged.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
-            .join(F.broadcast(totals), "part").select("id", "size", (F.col("base") + F.col("inside")).alias("offset")))
+            .withColumn("copy", F.row_number().over(copies)).join(F.broadcast(totals), "part")
+            .select("id", "key", "size", (F.col("base") + F.col("inside")).alias("offset"), "copy"))
 
 
 def _token_counts(rows: DataFrame, tokenizer_json: str) -> DataFrame:
@@ -73,9 +75,19 @@ def _token_counts(rows: DataFrame, tokenizer_json: str) -> DataFrame:
         bpe = shared_vocabulary(tokenizer_json)
         for batch in chunks(batches):
             counts = bpe.count(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(counts + 1, pa.int64())], ["id", "size"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), batch.column("key"), pa.array(counts + 1, pa.int64())], ["id", "key", "size"])
+
+    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, key long, size long")
+
 
-    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, size long")
+def _one_of_each(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The rows, with one for all copies of a repeated row; only texts of repeated rows are shuffled."""
+    if repeated.isEmpty():
+        return rows
+    repeated = broadcast_if_small(repeated)
+    return (rows.join(repeated, ["id", "key"], "left_anti")
+            .unionByName(rows.join(repeated, ["id", "key"], "left_semi").dropDuplicates(["id", "key"])))
 
 
 def _pieces(rows: DataFrame, tokenizer_json: str, end_id: int, length: int, count: int, key: int,
@@ -132,9 +144,10 @@ def write_training_order(docs: DataFrame, tokenizer_json: str, end_token: str =
     Returns (id, n_tokens, sequence, slot, shard, byte, path): the document's tokens with its end
     token, the number of its first sequence, that sequence's slot and shard, and the byte in the
     shard's file where the document begins. The files are named ``part-<shard>-...``. The key alone
-    sets the order, so a rerun writes the same bytes. Ids must be unique whole numbers or strings;
-    rows without an id are left out, as they have no place in the stream, and a null text gives its
-    end token only. Without documents no record is written. By default ``path`` is a new folder
+    sets the order, so a rerun writes the same bytes. Ids must be whole numbers or strings. Rows that
+    share an id are documents of their own, in the order of a hash of their texts; repeated rows are
+    written and come back once each. Rows without an id are left out, as they have no place in the
+    stream, and a null text gives its end token only. Without documents no record is written. By default ``path`` is a new folder
     under the shared checkpoint folder.
     """
     spark = docs.sparkSession
@@ -145,6 +158,7 @@ def write_training_order(docs: DataFrame, tokenizer_json: str, end_token: str =
         raise ValueError("ids of this vocabulary don't fit into 16 bits")
     rows = docs.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    rows = rows.withColumn("key", F.xxhash64("text"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Stored first, because splitting rows into ranges reads them twice.
     counts = materialize(_token_counts(rows, tokenizer_json))
@@ -152,8 +166,9 @@ def write_training_order(docs: DataFrame, tokenizer_json: str, end_token: str =
     documents, total = offsets.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     count = -(-total // length)
     shards = max(1, -(-count // per_shard))
-    places = offsets.select("id", "offset")
-    pieces = _pieces(rows.join(F.broadcast(places) if documents <= MOST_BROADCAST else places, "id"),
+    places = offsets.select("id", "key", "offset")
+    texts = _one_of_each(rows, offsets.where("copy = 2").select("id", "key"))
+    pieces = _pieces(texts.join(F.broadcast(places) if documents <= MOST_BROADCAST else places, ["id", "key"]),
                      tokenizer_json, end_id, length, count, key, per_shard)
     ordered = pieces.repartitionById(shards, F.col("shard")).sortWithinPartitions("slot", "at")
     _records(ordered, end_id, length).select(F.col("record").cast("string")).write.text(path)
