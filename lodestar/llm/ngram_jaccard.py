@@ -297,9 +297,19 @@ def keep_one_per_group(docs: DataFrame, words: int = 5, percent: int = 80, id_co
                        text_column: str = "text") -> DataFrame:
     """The rows, with all their columns, without those that reach a smaller id by links.
 
-    Rows without an id or without words all stay.
+    Of rows that agree in id and text, one stays. Otherwise, rows without words all stay, and so do
+    all rows without an id.
     """
-    groups = similar_groups(docs, words, percent, id_column=id_column, text_column=text_column)
+    groups = materialize(similar_groups(docs, words, percent, id_column=id_column, text_column=text_column))
     later = materialize(groups.where(F.col("component_id") < F.col(id_column))
                         .select(F.col(id_column).alias("_later_id")).distinct())
-    return docs.join(broadcast_if_small(later), docs[id_column] == later["_later_id"], "left_anti")
+    kept = docs.join(broadcast_if_small(later), docs[id_column] == later["_later_id"], "left_anti")
+    repeated = materialize(groups.where(F.col(id_column).isNotNull()).groupBy(F.col(id_column).alias("_repeated_id"))
+                           .count().where("count > 1").select("_repeated_id"))
+    if repeated.isEmpty():
+        return kept
+    # Only rows whose id repeats are shuffled.
+    again = kept[id_column] == repeated["_repeated_id"]
+    return (kept.join(broadcast_if_small(repeated), again, "left_anti")
+            .unionByName(kept.join(broadcast_if_small(repeated), again, "left_semi")
+                         .dropDuplicates([id_column, text_column])))
