@@ -3,7 +3,8 @@
 Fixed rules reject very short and highly repetitive texts. The others are judged by how unusual
 they are among texts of their own language and source: the mean and covariance of a vector of
 transformed statistics are estimated robustly (minimum covariance determinant, by concentration
-steps), and texts beyond a Mahalanobis distance are rejected.
+steps), and texts beyond a Mahalanobis distance are rejected. Every group has its own estimate, which
+leans on that of its language, and this on that of all texts, the more the fewer texts it rests on.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from lodestar.operators.relational import materialize
 SPACE = r"[\x20\x09-\x0D]+"
 CORE_SHARE = 0.75
 STEPS = 3
-LEAST_GROUP = 300
+#: A group's estimate counts as if so many texts of the next larger group were added to it.
+BORROWED = 100
 #: The distance that 99.9 percent of normally distributed vectors of four statistics stay within.
 FARTHEST = 4.3
 #: Additive part of each variance: differences below this scale never make a text unusual.
@@ -77,11 +79,40 @@ def _vector() -> dict[str, Column]:
     }
 
 
-def _estimates(rows: DataFrame, names: list[str]) -> DataFrame:
-    """Mean and Cholesky factor of the covariance of each group's rows."""
+def _moments(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Number, mean and covariance of each group's rows."""
     sums = [F.avg(a).alias(f"mean_{a}") for a in names]
-    sums += [F.covar_pop(a, b).alias(f"cov_{a}_{b}") for i, a in enumerate(names) for b in names[:i + 1]]
-    table = rows.groupBy("group").agg(*sums)
+    sums += [F.covar_pop(a, b).alias(f"cov_{a}_{b}") for a, b in _pairs(names)]
+    return rows.groupBy("group").agg(F.count("*").alias("count"), *sums)
+
+
+def _pairs(names: list[str]) -> list[tuple[str, str]]:
+    return [(a, b) for i, a in enumerate(names) for b in names[:i + 1]]
+
+
+def _blended(moments: DataFrame, levels: DataFrame, names: list[str]) -> DataFrame:
+    """Moments of the smallest groups, each with ``BORROWED`` texts of the next larger group added.
+
+    ``levels`` has each smallest group's keys, from the largest group that it belongs to down to its own.
+    """
+    top, *lower = levels.columns
+    whole = moments.join(F.broadcast(levels.select(F.col(top).alias("group")).distinct()), "group", "left_semi")
+    result = levels.join(F.broadcast(whole.withColumnRenamed("group", top).drop("count")), top)
+    for level in lower:
+        own = moments.select(F.col("group").alias(level), *[F.col(c).alias(f"own_{c}") for c in moments.columns[1:]])
+        result = result.join(broadcast_if_small(own), level, "left")
+        count = F.coalesce("own_count", F.lit(0))
+        share = count / (count + BORROWED)
+        step = {a: F.coalesce(F.col(f"own_mean_{a}") - F.col(f"mean_{a}"), F.lit(0.0)) for a in names}
+        result = result.select(
+            *levels.columns, *[(F.col(f"mean_{a}") + share * step[a]).alias(f"mean_{a}") for a in names],
+            *[(share * F.coalesce(f"own_cov_{a}_{b}", F.lit(0.0)) + (1 - share) * F.col(f"cov_{a}_{b}")
+               + share * (1 - share) * step[a] * step[b]).alias(f"cov_{a}_{b}") for a, b in _pairs(names)])
+    return result.withColumnRenamed(levels.columns[-1], "group")
+
+
+def _estimates(table: DataFrame, names: list[str]) -> DataFrame:
+    """Mean and Cholesky factor of the covariance of each group, from its moments."""
     for i, a in enumerate(names):
         for j, b in enumerate(names[:i + 1]):
             before = [F.col(f"low_{a}_{c}") * F.col(f"low_{b}_{c}") for c in names[:j]]
@@ -116,9 +147,9 @@ def judge_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
     ``base_failed``: fewer than 50 words, or more than half of them in repeated 3-word windows.
     ``kept``: the base rules hold and the text lies within the distance limit of its group. Texts
-    that fail the base rules take no part in the estimates. A null is a group value of its own;
-    groups with fewer than ``LEAST_GROUP`` texts are estimated together. Repeated rows are judged
-    one by one.
+    that fail the base rules take no part in the estimates. A null is a group value of its own. The
+    estimate of a small group leans on the texts that share all but the last of ``group_columns``, and
+    so on up to all texts. Repeated rows are judged one by one.
     """
     groups = {f"_group_{i}": F.col(name).cast("string") for i, name in enumerate(group_columns)}
     stats = text_statistics(docs.select(id_column, text_column, *[c.alias(n) for n, c in groups.items()]),
@@ -126,22 +157,21 @@ def judge_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     vector = _vector()
     names = list(vector)
-    stats = materialize(stats.withColumn("base_failed", failed).withColumn("group", F.to_json(F.struct(*groups)))
-                        .withColumns(vector))
-    sizes = stats.where("not base_failed").groupBy("group").count().where(F.col("count") >= LEAST_GROUP)
-    sizes = broadcast_if_small(materialize(sizes.select("group", F.lit(True).alias("large"))))
-    stats = (stats.join(sizes, "group", "left")
-             .withColumn("group", F.when(F.col("large"), F.col("group")).otherwise("")).drop("large", *groups))
-    judged = stats.where("not base_failed")
+    # The keys of the groups that a text belongs to, from all texts down to its own kind.
+    levels = {f"_level_{i}": F.concat(F.lit(f"{i} "), F.to_json(F.struct(*list(groups)[:i])) if i else F.lit(""))
+              for i in range(len(groups) + 1)}
+    stats = materialize(stats.withColumn("base_failed", failed).withColumns(levels).withColumns(vector).drop(*groups))
+    judged = stats.where("not base_failed").select(*names, F.explode(F.array(*levels)).alias("group"))
     # The start: each group's medians, with the floors as scales.
     medians = judged.groupBy("group").agg(*[F.percentile_approx(n, 0.5).alias(f"mean_{n}") for n in names])
     medians = medians.select("*", *[F.lit(FLOORS[a] if a == b else 0.0).alias(f"low_{a}_{b}")
                                     for i, a in enumerate(names) for b in names[:i + 1]])
     core = _distances(judged, medians, names)
     for _ in range(STEPS):
-        estimates = _estimates(_core(core), names)
-        core = _distances(judged, estimates, names)
-    result = _distances(stats, estimates, names)
+        moments = materialize(_moments(_core(core), names))
+        core = _distances(judged, _estimates(moments, names), names)
+    estimates = _estimates(_blended(moments, materialize(stats.select(*levels).distinct()), names), names)
+    result = _distances(stats.withColumnRenamed(list(levels)[-1], "group"), estimates, names)
     near = F.coalesce(F.col("distance") <= FARTHEST, F.lit(True))
     return result.select(id_column, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "distance", (~F.col("base_failed") & near).alias("kept"))
