@@ -8,8 +8,9 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import (byte_bpe, byte_convnet, decontamination, ngram_jaccard, personal_data,
-                          repeated_passages, rule_ensemble, text_outliers, token_counts, training_order)
+from lodestar.llm import (byte_bpe, byte_convnet, decontamination, minhash, ngram_jaccard, personal_data,
+                          repeated_passages, rule_ensemble, source_divergence, text_outliers, token_counts,
+                          training_order, whitening)
 
 GOOD_SCORE = 0.3
 CONTEXT_TOKENS = 4096
@@ -108,3 +109,19 @@ def training_shards(spark: SparkSession, source_dir: str, tokenizer_dir: str | N
     """Write every document's tokens in training order; return where each document begins."""
     tokenizer = tokenizer_file("byte_bpe_50k.json", tokenizer_dir).read_text()
     return training_order.write_training_order(read_text_table(spark, source_dir, "documents"), tokenizer)
+
+
+def distinct_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of near copies by sketches of four-word shingles, and the one document of each to keep."""
+    groups = minhash.near_copy_groups(read_text_table(spark, source_dir, "documents"))
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The eight strongest components of every embedding, uncorrelated and of unit variance."""
+    return whitening.whiten_embeddings(read_text_table(spark, source_dir, "embeddings"))
+
+
+def source_wording(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which terms mark each."""
+    return source_divergence.audit_sources(read_text_table(spark, source_dir, "documents"))

@@ -9,7 +9,7 @@ pairs that can pass:
   block of the product; a document with too few such ranges is left out, and each of the others can
   do without some of its most common ones.
 * Inside a block, overlap counts are accumulated by columns, and a pair is dropped unless its
-  count reaches the least overlap that two sets of these sizes need.
+  count reaches the least overlap that two sets of these sizes need (:mod:`lodestar.llm.set_links`).
 
 Documents with equal sets form one class first, and a block returns labels instead of pairs, so
 neither copies nor large groups of near copies are ever expanded into all their pairs.
@@ -25,15 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from lodestar.llm.components import connected_components
 from lodestar.llm.id_sets import broadcast_if_small
-from lodestar.llm.text_batches import LOWER_ASCII, RangeHasher, chunks, hash_words, mix, text_bytes
+from lodestar.llm.set_links import linked_groups
+from lodestar.llm.text_batches import chunks, mix, ngram_sets
 from lodestar.operators.relational import materialize
 
 LEVEL_GROWTH = 1.5
-BLOCK_ROWS = 512
-MOST_UNITED = 12
-LIGHT_COLUMN = 24
 _CLASS = ("size", "digest_a", "digest_b")
 
 
@@ -46,10 +43,6 @@ class SizeBounds:
         self.percent = percent
         self._edges = [1]
 
-    def least_overlap(self, total: np.ndarray) -> np.ndarray:
-        """The least intersection of two sets with ``total`` elements together."""
-        return -(-self.percent * total // (100 + self.percent))
-
     def levels(self, size: int) -> list[tuple[int, int, int]]:
         """(level, ranges, spare) at which a set of ``size`` meets sets as large or larger.
 
@@ -91,16 +84,6 @@ def range_keys(hashes: np.ndarray, bounds: SizeBounds) -> list[tuple[int, np.nda
     return found
 
 
-def _ngram_sets(batch: pa.RecordBatch, words: int, lower: bool) -> Iterator[np.ndarray]:
-    """The sorted n-gram hashes of each text; a shorter text is one n-gram."""
-    data, offsets = text_bytes(batch.column("text"))
-    found = hash_words(LOWER_ASCII[data] if lower else data, offsets)
-    hasher = RangeHasher(found.hashes, "word")
-    for first, last in zip(found.bounds[:-1], found.bounds[1:], strict=True):
-        starts = np.arange(first, max(last - words, first) + 1) if last > first else np.zeros(0, np.int64)
-        yield np.unique(hasher(starts, np.minimum(starts + words, last)))
-
-
 def _summaries(rows: DataFrame, words: int, percent: int, lower: bool) -> DataFrame:
     """For each text and each of its levels: size and digest of its set, and its range keys.
 
@@ -110,7 +93,7 @@ def _summaries(rows: DataFrame, words: int, percent: int, lower: bool) -> DataFr
         bounds = SizeBounds(percent)
         for batch in chunks(batches):
             found, places = [], []
-            for place, own in enumerate(_ngram_sets(batch, words, lower)):
+            for place, own in enumerate(ngram_sets(batch, words, lower)):
                 digests = own.sum(dtype=np.uint64).view(np.int64), mix(own).sum(dtype=np.uint64).view(np.int64)
                 levels = range_keys(own, bounds) if len(own) else []
                 for level, (least, keys) in enumerate(levels or [(1, np.zeros(0, np.uint64))]):
@@ -125,111 +108,25 @@ def _summaries(rows: DataFrame, words: int, percent: int, lower: bool) -> DataFr
                                 "keys array<long>")
 
 
-def _sets(rows: DataFrame, words: int, lower: bool) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
-            sets = [s.tobytes() for s in _ngram_sets(batch, words, lower)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary())],
-                                             ["id", "ngrams"])
-
-    return rows.mapInArrow(run, "id long, ngrams binary")
-
+def _candidates(summaries: DataFrame, classes: DataFrame) -> DataFrame:
+    """(id, key): the range keys that texts share with enough others to link to one.
 
-def overlaps(sets: list[np.ndarray]) -> np.ndarray:
-    """Number of common elements of every two sets: the block's incidence matrix times itself.
-
-    Columns with few rows add their pairs one by one; the others are multiplied in dense slices.
-    """
-    count = len(sets)
-    total = np.zeros((count, count))
-    rows = np.repeat(np.arange(count), [len(s) for s in sets])
-    columns = np.concatenate(sets)
-    order = np.argsort(columns, kind="stable")
-    rows, columns = rows[order], columns[order]
-    starts = np.flatnonzero(np.append(True, columns[1:] != columns[:-1]))
-    heights = np.diff(np.append(starts, len(columns)))
-    height = np.repeat(heights, heights)
-    light = (height > 1) & (height <= LIGHT_COLUMN)
-    own, column = rows[light], columns[light]
-    for step in range(1, LIGHT_COLUMN):
-        same = np.flatnonzero(column[step:] == column[:-step])
-        if not len(same):
-            break
-        total += np.bincount(own[same] * count + own[same + step],
-                             minlength=count * count).reshape(count, count)
-    heavy = np.flatnonzero(heights > LIGHT_COLUMN)
-    for at in range(0, len(heavy), 2048):
-        part = heavy[at:at + 2048]
-        dense = np.zeros((count, len(part)), dtype=np.float32)
-        index = np.concatenate([np.arange(starts[c], starts[c] + heights[c]) for c in part])
-        dense[rows[index], np.repeat(np.arange(len(part)), heights[part])] = 1
-        total += np.triu(dense @ dense.T, 1)
-    return total + total.T
-
-
-def link_labels(ids: np.ndarray, sets: list[np.ndarray], bounds: SizeBounds) -> np.ndarray:
-    """For each of a block's documents the smallest id that its links inside the block reach."""
-    sizes = np.array([len(s) for s in sets])
-    linked = overlaps(sets) >= bounds.least_overlap(sizes[:, None] + sizes[None, :])
-    np.fill_diagonal(linked, True)
-    labels = ids
-    while True:
-        lower = np.where(linked, labels[None, :], np.iinfo(np.int64).max).min(axis=1)
-        if (lower == labels).all():
-            return labels
-        labels = lower
-
-
-def _block_links(members: DataFrame, percent: int) -> DataFrame:
-    """(id, low) links of the blocks; a block's rows arrive together and sorted."""
-    names = ["whole", "key", "row", "column"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bounds = SizeBounds(percent)
-        held: list[tuple[int, bytes]] = []
-        block = None
-
-        def finish() -> tuple[np.ndarray, np.ndarray]:
-            ids = np.array([i for i, _ in held], dtype=np.int64)
-            labels = link_labels(ids, [np.frombuffer(s, dtype=np.uint64) for _, s in held], bounds)
-            return ids[labels != ids], labels[labels != ids]
-
-        found: list[tuple[np.ndarray, np.ndarray]] = []
-        for batch in batches:
-            columns = [batch.column(name).to_pylist() for name in [*names, "id", "ngrams"]]
-            for *place, number, ngrams in zip(*columns, strict=True):
-                if place != block:
-                    if len(held) > 1:
-                        found.append(finish())
-                    block, held = place, []
-                held.append((number, ngrams))
-            if found:
-                yield _links(found)
-                found = []
-        if len(held) > 1:
-            yield _links([finish()])
-
-    return (members.repartition(*names).sortWithinPartitions(*names)
-            .select(*names, "id", "ngrams").mapInArrow(run, "id long, low long"))
-
-
-def _blocks(summaries: DataFrame, classes: DataFrame) -> DataFrame:
-    """(id, key, whole, count): the documents of every block of two or more.
-
-    Most range keys are found in one document only. They are counted where they are aggregated, so
-    only the keys of documents that share enough of them move again.
+    Most range keys are found in one document only. Of two documents that share ``least`` of their
+    keys, the smallest shared one is among the first ``all - least + 1`` of either, so only these are
+    counted at first, and where they are aggregated. Only documents that share one of them send all.
     """
     copied = broadcast_if_small(materialize(
         summaries.join(classes.where("copies > 1"), list(_CLASS)).where(F.col("id") > F.col("first")).select("id")))
     levels = summaries.join(copied, "id", "left_anti")
-    entries = levels.select("id", "level", F.explode("keys").alias("key"))
-    alone = (entries.groupBy("key").agg(F.count("*").alias("count"), F.min("id").alias("id"),
-                                        F.min("level").alias("level"))
+    first = F.slice(F.array_sort("keys"), F.lit(1), (F.size("keys") - F.col("least") + 1).cast("int"))
+    levels = levels.where(F.size("keys") >= F.col("least")).withColumn("first", first)
+    alone = (levels.select("id", "level", F.explode("first").alias("key"))
+             .groupBy("key").agg(F.count("*").alias("count"), F.min("id").alias("id"), F.min("level").alias("level"))
              .where("count = 1").groupBy("id", "level").agg(F.count("*").alias("alone")))
     open_levels = broadcast_if_small(materialize(
-        levels.select("id", "level", "least", F.size("keys").alias("all")).join(alone, ["id", "level"], "left")
-        .where(F.col("all") - F.coalesce("alone", F.lit(0)) >= F.col("least")).select("id", "level", "least")))
-    entries = entries.join(open_levels, ["id", "level"])
+        levels.select("id", "level", F.size("first").alias("all")).join(alone, ["id", "level"], "left")
+        .where(F.col("all") > F.coalesce("alone", F.lit(0))).select("id", "level")))
+    entries = levels.join(open_levels, ["id", "level"]).select("id", "level", "least", F.explode("keys").alias("key"))
     counts = entries.groupBy("key").agg(F.count("*").alias("count")).where("count > 1")
     # A pair shares at least ``least`` keys, so both can leave out nearly half as many.
     own = Window.partitionBy("id", "level")
@@ -239,21 +136,7 @@ def _blocks(summaries: DataFrame, classes: DataFrame) -> DataFrame:
                 F.row_number().over(own.orderBy(F.desc("count"), "key")).alias("rank"))
         .where((F.col("shared") >= F.col("least")) & (F.col("rank") > F.floor((F.col("least") - 1) / 2)))
         .select("id", "key"))
-    # A pair that agrees in many ranges would be multiplied for each of them. Blocks that hang
-    # together become one, unless that would be so large that the small ones are less work.
-    hung = members.join(members.groupBy("key").agg(F.min("id").alias("low")), "key").select("id", "low")
-    united = connected_components(hung)
-    small = united.groupBy("component").count().where(F.col("count") <= MOST_UNITED * BLOCK_ROWS)
-    united = materialize(united.join(small, "component").select(F.col("node").alias("id"), "component", "count"))
-    apart = members.join(united, "id", "left_anti")
-    large = apart.join(apart.groupBy("key").agg(F.count("*").alias("count")).where("count > 1"), "key")
-    return (united.select("id", F.col("component").alias("key"), F.lit(True).alias("whole"), "count")
-            .union(large.select("id", "key", F.lit(False), "count")))
-
-
-def _links(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(part)) for part in zip(*found, strict=True)],
-                                      ["id", "low"])
+    return members.join(members.groupBy("key").count().where("count > 1").select("key"), "key")
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, lower: bool = True,
@@ -272,17 +155,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, lower: bo
     summaries = materialize(_summaries(rows, words, percent, lower))
     filled = summaries.where(F.col("id").isNotNull() & (F.col("size") > 0))
     classes = materialize(filled.where("level = 0").groupBy(*_CLASS).agg(F.min("id").alias("first"), F.count("*").alias("copies")))
-    members = _blocks(filled, classes)
-    # Large blocks are cut into tiles of the product: a document goes to each tile of its part.
-    parts = F.ceil(F.col("count") / BLOCK_ROWS).cast("int")
-    own = F.pmod(F.xxhash64("id"), parts).cast("int")
-    members = materialize(
-        members.select("id", "whole", "key", own.alias("own"),
-                       F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
-        .select("id", "whole", "key", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column")))
-    wanted = broadcast_if_small(members.select("id").distinct())
-    sets = _sets(rows.join(wanted, "id", "left_semi"), words, lower).dropDuplicates(["id"])
-    groups = connected_components(_block_links(members.join(sets, "id"), percent))
+    groups = linked_groups(rows, _candidates(filled, classes), words, percent, lower)
     # Every class of copies, and every document that links reach, gets its component's smallest id.
     named = (classes.join(groups, F.col("first") == F.col("node"), "left")
              .select(*_CLASS, F.coalesce("component", "first").alias("component_id"))

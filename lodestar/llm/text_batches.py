@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 CHUNK_BYTES = 1 << 20
 _MASK = (1 << 64) - 1
 _BASES = {"byte": 0x9E3779B97F4A7C15, "word": 0xD1342543DE82EF95}
+_PRIME = np.uint64((1 << 31) - 1)
+_PRIME_BASE = 1_103_515_245
 _powers: dict[str, tuple[np.ndarray, np.ndarray]] = {}
 
 _IS_SPACE = np.zeros(256, dtype=bool)
@@ -54,6 +56,28 @@ def _power_tables(kind: str, size: int) -> tuple[np.ndarray, np.ndarray]:
     return have
 
 
+def _below_prime(values: np.ndarray) -> np.ndarray:
+    """Values below 2^62 modulo the prime 2^31 - 1."""
+    folded = (values & _PRIME) + (values >> np.uint64(31))
+    folded = (folded & _PRIME) + (folded >> np.uint64(31))
+    return np.where(folded >= _PRIME, folded - _PRIME, folded)
+
+
+def _prime_powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of a base and of its inverse modulo the prime, for texts of ``size`` bytes."""
+    have = _powers.get("prime")
+    if have is None or len(have[0]) <= size:
+        prime, tables = int(_PRIME), []
+        for factor in (_PRIME_BASE, pow(_PRIME_BASE, -1, prime)):
+            table = np.ones(1, dtype=np.uint64)
+            while len(table) <= max(size, CHUNK_BYTES):
+                step = np.uint64(pow(factor, len(table), prime))
+                table = np.append(table, _below_prime(table * step))
+            tables.append(table)
+        have = _powers["prime"] = (tables[0], tables[1])
+    return have
+
+
 class RangeHasher:
     """Polynomial (Rabin-Karp) hashes of any ranges of one sequence, from its prefix sums."""
 
@@ -68,6 +92,19 @@ class RangeHasher:
         return mix(raw + (last - first).astype(np.uint64) * np.uint64(0xA0761D6478BD642F))
 
 
+def _hash_bytes(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hashes of byte ranges from two polynomials.
+
+    Modulo 2^64 alone, some long texts that alternate in a certain way agree under any base; the
+    second polynomial, modulo a prime, tells them apart.
+    """
+    powers, inverse = _prime_powers(len(data))
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_below_prime((data.astype(np.uint64) + np.uint64(1)) * powers[:len(data)]), out=sums[1:])
+    second = _below_prime(_below_prime(sums[last] - sums[first]) * inverse[first])
+    return mix(RangeHasher(_BYTE_VALUES[data], "byte")(first, last) + second * np.uint64(0x9FB21C651E98DF25))
+
+
 @dataclass
 class Words:
     """The words of some consecutive texts; those of text i are ``bounds[i]:bounds[i + 1]``."""
@@ -83,11 +120,8 @@ class Words:
         return RangeHasher(self.hashes, "word")(first, first + length), bounds
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Split texts, given as joined UTF-8 bytes and offsets, into hashed words."""
-    if not len(data):
-        return Words(np.zeros(len(offsets), dtype=np.int64), np.zeros(0, dtype=np.uint64))
-    inside = ~_IS_SPACE[data]
+def run_bounds(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every run of flagged bytes; a run ends where its text does."""
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
@@ -96,9 +130,15 @@ def hash_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     first[edge] = inside[edge]
     edge = offsets[1:][filled] - 1
     last[edge] = inside[edge]
-    starts = np.flatnonzero(first)
-    hashes = RangeHasher(_BYTE_VALUES[data], "byte")(starts, np.flatnonzero(last) + 1)
-    return Words(np.searchsorted(starts, offsets), hashes)
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def hash_words(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """Split texts, given as joined UTF-8 bytes and offsets, into hashed words."""
+    if not len(data):
+        return Words(np.zeros(len(offsets), dtype=np.int64), np.zeros(0, dtype=np.uint64))
+    starts, ends = run_bounds(~_IS_SPACE[data], offsets)
+    return Words(np.searchsorted(starts, offsets), _hash_bytes(data, starts, ends))
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -125,6 +165,16 @@ def chunks(batches: Iterator[pa.RecordBatch], text: str = "text",
             start = stop
 
 
+def ngram_sets(batch: pa.RecordBatch, words: int, lower: bool) -> Iterator[np.ndarray]:
+    """The sorted distinct n-gram hashes of each text; a shorter text is one n-gram."""
+    data, offsets = text_bytes(batch.column("text"))
+    found = hash_words(LOWER_ASCII[data] if lower else data, offsets)
+    hasher = RangeHasher(found.hashes, "word")
+    for first, last in zip(found.bounds[:-1], found.bounds[1:], strict=True):
+        starts = np.arange(first, max(last - words, first) + 1) if last > first else np.zeros(0, np.int64)
+        yield np.unique(hasher(starts, np.minimum(starts + words, last)))
+
+
 def long_lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """A list<int64> array from flat 64-bit values and the bounds of each list."""
     return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)),

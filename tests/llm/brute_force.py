@@ -87,3 +87,28 @@ def personal_data(text):
     found += [(*m.span(), "phone") for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text)
               if 10 <= sum(c.isdigit() for c in m[0]) <= 15]
     return sorted(found, key=lambda s: (s[0], ["email", "ip", "card", "phone"].index(s[2])))
+
+
+def source_audit(rows, least_docs, top_terms):
+    groups, docs = defaultdict(Counter), Counter()
+    for text, lang, source in rows:
+        terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", lower(text))
+        groups[lang or "", source or ""].update(terms)
+        docs.update((lang or "", term) for term in set(terms))
+    found = set()
+    for lang, source in groups:
+        kept = sorted(term for (own, term), n in docs.items() if own == lang and n >= least_docs)
+        whole = sum((own for (name, _), own in groups.items() if name == lang), Counter())
+
+        def shares(counts, kept=kept):
+            total = sum(counts[term] for term in kept)
+            return {t: 1 + 10**9 * (counts[t] + 5) // (total + 5 * len(kept)) for t in kept}
+
+        own, average = shares(groups[lang, source]), shares(whole)
+        pairs = [(sum(abs(own[t] - p) for t, p in shares(other).items()), name)
+                 for (other_lang, name), other in groups.items() if other_lang == lang and name != source]
+        terms = [(own[t] - average[t], t) for t in kept if own[t] > average[t] and groups[lang, source][t]]
+        for part, values, most in (("pair", pairs, None), ("term", terms, top_terms)):
+            order = sorted(values, key=lambda v: (-v[0], v[1].encode()))[:most]
+            found |= {(lang, source, part, item, value, rank) for rank, (value, item) in enumerate(order, 1)}
+    return found
