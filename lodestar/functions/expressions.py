@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86400
+# Days since 1970 of 0001-01-01 and of 9999-12-31.
+FIRST_DAY, LAST_DAY = -719162, 2932896
 
 
 def _col(c: Column | str) -> Column:
@@ -42,10 +44,14 @@ def week_start(ts: Column | str) -> Column:
 
 
 def epoch_date(seconds: Column | str, offset_seconds: Column | str | int = 0) -> Column:
-    """Calendar date of epoch ``seconds`` shifted by ``offset_seconds`` (UTC when 0)."""
+    """Calendar date of epoch ``seconds`` shifted by ``offset_seconds`` (UTC when 0).
+
+    NULL beyond the years 1 to 9999.
+    """
     shifted = _col(seconds) + (F.lit(offset_seconds) if isinstance(offset_seconds, int)
                                else _col(offset_seconds))
-    return F.date_from_unix_date(F.floor(shifted / SECONDS_PER_DAY).cast("int"))
+    day = F.floor(shifted / SECONDS_PER_DAY)
+    return F.date_from_unix_date(F.when(day.between(FIRST_DAY, LAST_DAY), day).cast("int"))
 
 
 def epoch_zone_date(seconds: Column | str, zone: Column | str) -> Column:
@@ -98,20 +104,27 @@ def plain_double_text(x: Column | str, max_digits: int = 17) -> Column:
     exponent is used. Candidates with 1, 2, ... fractional digits are tried in
     order and the first that round-trips wins; the CASE stops at the first hit,
     so typical two-decimal values cost two or three formats. Numbers that need
-    more fractional digits are formatted with an exponent, again by the fewest
-    digits that read back, and their decimal point is then moved.
+    more fractional digits, and those of 17 digits or more before the point, are
+    formatted with an exponent, again by the fewest digits that read back, and
+    their decimal point is then moved.
     """
     c = _col(x).cast("double")
-    expr = None
-    for digits in range(1, max_digits + 1):
-        candidate = F.format_string(f"%.{digits}f", c)
-        cond = candidate.cast("double") == c
-        expr = F.when(cond, candidate) if expr is None else expr.when(cond, candidate)
     short = F.coalesce(*[F.when(text.cast("double") == c, text)
                          for text in (F.format_string(f"%.{digits}e", c) for digits in range(17))])
+    expr = F.when(F.abs(c) >= 1e16, F.transform(F.array(short), _large_without_exponent)[0])
+    for digits in range(1, max_digits + 1):
+        candidate = F.format_string(f"%.{digits}f", c)
+        expr = expr.when(candidate.cast("double") == c, candidate)
     return F.when(c.isNotNull(), expr.otherwise(F.transform(F.array(short), _without_exponent)[0]))
 
 
+def _large_without_exponent(text: Column) -> Column:
+    """Plain decimal text of a number such as '-1.25e+20', whose digits all stand before the point."""
+    digits = F.regexp_replace(F.regexp_extract(text, r"([0-9.]+)e", 1), r"\.", "")
+    size = F.regexp_extract(text, r"e\+([0-9]+)", 1).cast("int") + 1
+    return F.concat(F.when(text.startswith("-"), "-").otherwise(""), F.rpad(digits, size, "0"), F.lit(".0"))
+
+
 def _without_exponent(text: Column) -> Column:
     """Plain decimal text of a number such as '-1.25e-20'."""
     digits = F.regexp_replace(F.regexp_extract(text, r"([0-9.]+)e", 1), r"\.", "")

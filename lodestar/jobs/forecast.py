@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lodestar.functions import month_label
 from lodestar.operators import forecast
-from lodestar.plans.publish import full_refresh, publish
-from lodestar.plans.upsert import incremental_upsert
+from lodestar.plans.publish import full_refresh
+from lodestar.plans.upsert import fill_by_period, incremental_upsert
 from lodestar.session import fresh_database
 from lodestar.sources.jdbc import read_jdbc, write_jdbc
-from lodestar.sources.json_files import read_payload_files
+from lodestar.sources.json_files import read_packed_payloads, read_payload_files
 from lodestar.sources.tables import read_table
 
 
@@ -76,15 +78,15 @@ def forecast_full_refresh(spark: SparkSession, source_dir: str, database: str |
 def forecast_incremental_upsert(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
     """Merge every valid payload's rows into ``weather_forecast``; newest version per key wins.
 
-    The history table is first published from the stored history, then the
-    payloads are upserted into it.
+    The history table is first filled from the stored history, then the
+    payloads are upserted into the months that they forecast.
     """
     database = database or fresh_database(spark, "warehouse")
     table = f"{database}.weather_forecast"
     if not spark.catalog.tableExists(table):
-        publish(forecast.merge_forecasts(_history(spark, source_dir), None), table)
+        fill_by_period(forecast.merge_forecasts(_history(spark, source_dir), None), table, month_label("date"))
     merged = incremental_upsert(forecast.incoming_rows(_payloads(spark, source_dir)), table,
-                                forecast.merge_forecasts)
+                                forecast.merge_forecasts, month_label("date"))
     return merged.select(*forecast.HISTORY_COLUMNS)
 
 
@@ -123,7 +125,8 @@ def load_forecast_run(payloads: DataFrame, table: str, incremental: bool = True)
         reasons = ", ".join(f"payload {r['payload_id']}: {r['reason']}" for r in bad)
         raise ValueError(f"forecast run rejected ({reasons})")
     if incremental:
-        merged = incremental_upsert(forecast.incoming_rows(payloads), table, forecast.merge_forecasts)
+        merged = incremental_upsert(forecast.incoming_rows(payloads), table, forecast.merge_forecasts,
+                                    month_label("date"))
         return merged.select(*forecast.HISTORY_COLUMNS)
     fresh = forecast.current_forecast(payloads)
     spark = payloads.sparkSession
@@ -137,3 +140,28 @@ def load_forecast_files(spark: SparkSession, path: str, location_id: int, table:
                         incremental: bool = True) -> DataFrame:
     """:func:`load_forecast_run` over a folder of landed JSON responses for one location."""
     return load_forecast_run(read_payload_files(spark, path, location_id), table, incremental)
+
+
+def load_packed_forecasts(spark: SparkSession, path: str, database: str | None = None) -> DataFrame:
+    """Replace ``forecast_by_day`` with the newest forecasts in a folder of packed responses.
+
+    Responses that can't be loaded are listed in ``forecast_set_aside`` with
+    their file and the reason, ``no_header`` if it isn't even known which response it is. Both tables
+    are replaced in one step each, the list first; a failed run leaves the forecasts as they were.
+    """
+    database = database or fresh_database(spark, "warehouse")
+    records = read_packed_payloads(spark, path)
+    headed = records.where(F.col("payload_id").isNotNull())
+    aside = (forecast.payload_quarantine(headed).join(
+        headed.groupBy("payload_id").agg(F.min("file_path").alias("file_path")), "payload_id")
+        .unionByName(records.where(F.col("payload_id").isNull()).select(
+            "payload_id", "location_id", "fetched_at", F.lit("no_header").alias("reason"), "file_path")))
+    full_refresh(aside, f"{database}.forecast_set_aside")
+    return full_refresh(forecast.newest_forecasts(headed), f"{database}.forecast_by_day")
+
+
+def forecast_version_timeline(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """Write ``forecast_versions``: every forecast version with the time span in which it was current."""
+    database = database or fresh_database(spark, "warehouse")
+    return full_refresh(forecast.version_timeline(_history(spark, source_dir), _payloads(spark, source_dir)),
+                        f"{database}.forecast_versions")

@@ -219,3 +219,21 @@ def orphan_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row and distinct-row counts of every raw table, to spot reloads."""
     return reports.row_counts({name: read_table(spark, source_dir, name) for name in RAW_TABLES})
+
+
+def channel_summary_by_first_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monthly channel summary by the channel that first brought each user."""
+    return reports.channel_summary_by_first_channel(_channels(spark, source_dir), _stamps(spark, source_dir),
+                                                    _txns(spark, source_dir))
+
+
+def cohort_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running payers and revenue of monthly user cohorts, month by month."""
+    return reports.cohort_lifetime_value(_channels(spark, source_dir), _stamps(spark, source_dir),
+                                         _txns(spark, source_dir))
+
+
+def user_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency, frequency and monetary scores of every paying user."""
+    return reports.user_rfm_scores(_channels(spark, source_dir), _stamps(spark, source_dir),
+                                   _txns(spark, source_dir))

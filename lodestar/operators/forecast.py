@@ -20,9 +20,9 @@ FORECAST_DAYS = 7
 
 # Only the fields read below; numbers are doubles so 11 and 11.0 parse alike. The days stay text
 # until the needed ones are parsed, so a faulty later day does not matter.
-PAYLOAD_SCHEMA = "timezone STRING, timezone_offset DOUBLE, daily ARRAY<STRING>"
+PAYLOAD_SCHEMA = "doc STRUCT<timezone_offset: DOUBLE, daily: ARRAY<STRING>>"
 DAY_SCHEMA = "dt DOUBLE, temp STRUCT<day: DOUBLE, min: DOUBLE, max: DOUBLE>"
-JSON_OPTIONS = {"allowNonNumericNumbers": "false"}
+JSON_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 # Reasons a payload cannot be loaded, in the order they are checked.
 REJECT_REASONS = ("null_body", "invalid_json", "short_daily", "missing_value")
@@ -39,17 +39,20 @@ def parse_payloads(payloads: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
     travels through the shuffle that drops redelivered copies, never the
     (possibly long) body itself.
     """
+    # The parser ignores what follows a value. So the body is read as a field of an object and as the
+    # element of an array: text that closes the one early breaks the other.
+    field = F.from_json(F.concat(F.lit('{"doc":'), "body", F.lit("}")), PAYLOAD_SCHEMA, JSON_OPTIONS)["doc"]
+    alone = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "ARRAY<STRUCT<timezone_offset: DOUBLE>>", JSON_OPTIONS)
     parsed = payloads.select("payload_id", "location_id", "fetched_at",
                              F.col("body").isNull().alias("_no_body"),
-                             (F.json_object_keys("body").isNull() | ~F.col("body").rlike(r"\}\s*$")).alias("_not_object"),
-                             F.from_json("body", PAYLOAD_SCHEMA, JSON_OPTIONS).alias("_doc"))
+                             (F.coalesce(F.size(alone), F.lit(0)) != 1).alias("_not_alone"), field.alias("_doc"))
     parsed = parsed.withColumn("_head", F.transform(
         F.slice("_doc.daily", 1, days), lambda day: F.from_json(day, DAY_SCHEMA, JSON_OPTIONS)))
     head = F.col("_head")
     incomplete = F.exists(head, lambda e: e["dt"].isNull() | e["temp"]["day"].isNull()
                           | e["temp"]["min"].isNull() | e["temp"]["max"].isNull())
     reason = (F.when(F.col("_no_body"), "null_body")
-              .when(F.col("_not_object"), "invalid_json")
+              .when(F.col("_not_alone") | F.col("_doc").isNull(), "invalid_json")
               .when(F.coalesce(F.size("_doc.daily"), F.lit(-1)) < days, "short_daily")
               .when(incomplete, "missing_value"))
     checked = parsed.select("payload_id", "location_id", "fetched_at",
@@ -249,3 +252,64 @@ def revision_error_by_horizon(payloads: DataFrame, days: int = FORECAST_DAYS) ->
     return (diffs.groupBy("location_id", "horizon")
             .agg(F.count(F.lit(1)).alias("forecasts"), F.avg("change").alias("mean_abs_change"),
                  F.max("change").alias("max_abs_change")))
+
+
+def newest_forecasts(payloads: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
+    """The newest forecast row per location and day from payloads alone.
+
+    Ties go to the larger ``payload_id``, then to the later position in the payload.
+    """
+    rows = forecast_days(payloads, days).select(
+        "location_id", "date", "temp", "min_temp", "max_temp", F.col("fetched_at").alias("created_date"),
+        "payload_id", "position")
+    rank = [F.col("created_date"), F.col("payload_id"), F.col("position")]
+    return latest_per_key(rows, ["location_id", "date"], rank).select(*HISTORY_COLUMNS)
+
+
+def version_timeline(history: DataFrame, payloads: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
+    """``location_id, date, valid_from, valid_to, is_current, temp, min_temp, max_temp``: what was known when.
+
+    Every stored forecast is a version from its ``created_date`` on (NULL is the earliest), every
+    payload row from its fetch time on. Where several share a time, payloads come before history, then
+    the larger ``payload_id`` and the later position, in history the larger temperatures. Versions that
+    follow each other with equal temperatures are one span; ``valid_to`` is NULL for the last.
+
+    Neighbours are compared within a day of versions; only each day's first and last values are then
+    looked at together, so a location that is fetched very often is spread over many tasks. Forecasts
+    without a date are left out.
+    """
+    values = ["temp", "min_temp", "max_temp"]
+    known = history.select("location_id", "date", F.col("created_date").alias("version"), *values,
+                           F.lit(None).cast("long").alias("payload_id"), F.lit(None).cast("int").alias("position"))
+    fetched = forecast_days(payloads, days).select(
+        "location_id", "date", F.col("fetched_at").alias("version"), *values, "payload_id", "position")
+    rank = [F.col("payload_id").isNotNull(), F.col("payload_id"), F.col("position"), *map(F.col, values)]
+    versions = latest_per_key(known.union(fetched).where(F.col("date").isNotNull()),
+                              ["location_id", "date", "version"], rank)
+    key = ["location_id", "date", "version_day"]
+    versions = versions.withColumn("version_day", F.coalesce(F.date_format("version", "yyyy-MM-dd"), F.lit("")))
+    in_day = Window.partitionBy(*key).orderBy("version")
+    value = F.struct(*values)
+    changes = materialize(
+        versions.withColumn("before", F.lag(F.struct(value.alias("value"))).over(in_day))
+        .where(F.col("before").isNull() | ~F.col("before.value").eqNullSafe(value)).drop("before")
+        .withColumn("place", F.row_number().over(in_day)))
+    first, second = F.col("place") == 1, F.col("place") == 2
+    ends = changes.groupBy(*key).agg(
+        F.max_by(F.struct(value.alias("value")), "place").alias("last"),
+        F.min_by(F.struct(value.alias("value")), "place").alias("first"),
+        F.max(F.when(first, F.col("version"))).alias("first_version"),
+        F.max(F.when(second, F.col("version"))).alias("second_version"))
+    over_days = Window.partitionBy("location_id", "date").orderBy("version_day")
+    ends = (ends.withColumn("before", F.lag("last").over(over_days))
+            .withColumn("goes_on", F.coalesce(F.col("before.value").eqNullSafe(F.col("first.value"))
+                                              & F.col("before").isNotNull(), F.lit(False)))
+            .withColumn("start", F.when(F.col("goes_on"), F.col("second_version")).otherwise(F.col("first_version")))
+            .withColumn("next_start", F.first("start", ignorenulls=True).over(
+                over_days.rowsBetween(1, Window.unboundedFollowing)))
+            .select(*key, "goes_on", "next_start"))
+    spans = (changes.join(ends, key)
+             .withColumn("valid_to", F.coalesce(F.lead("version").over(in_day), "next_start"))
+             .where(~(first & F.col("goes_on"))))
+    return spans.select("location_id", "date", F.col("version").alias("valid_from"), "valid_to",
+                        F.col("valid_to").isNull().alias("is_current"), *values)

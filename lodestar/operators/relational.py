@@ -97,3 +97,23 @@ def ordered_list(df: DataFrame, group: Sequence[str], order: Sequence[Column], v
                 F.col("_items").alias("_items")))).alias("_pieces"))
             .select(*group, F.flatten(F.transform("_pieces", lambda p: F.transform(p["_items"], lambda i: i["_v"])))
                     .alias(name)))
+
+
+def score_thresholds(df: DataFrame, column: str, scores: int = 5) -> list:
+    """The smallest value of ``column`` for each score from 2 to ``scores``, or None for those not given.
+
+    A value scores ``1 + floor(scores * b / n)``, where ``b`` of the ``n`` rows have a smaller one, so
+    equal values score alike. Rows are counted per value, values are sorted by range partitions, and
+    only the partitions' totals are added up in one place. Values must not be NULL.
+    """
+    counts = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+    counts = materialize(counts.repartitionByRange("value")).withColumn("part", F.spark_partition_id())
+    parts = counts.groupBy("part").agg(F.sum("rows").alias("total"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    parts = parts.select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"),
+                         F.sum("total").over(everything).alias("all"))
+    below = Window.partitionBy("part").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    smaller = F.col("before") + F.coalesce(F.sum("rows").over(below), F.lit(0))
+    scored = counts.join(parts, "part").select("value", F.call_function("div", smaller * scores, F.col("all")).alias("step"))
+    return list(scored.agg(*[F.min(F.when(F.col("step") >= step, F.col("value"))) for step in range(1, scores)]).first())

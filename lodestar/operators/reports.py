@@ -10,11 +10,11 @@ share of all sessions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions import day_label, month_index, month_label, safe_ratio, week_start
-from lodestar.operators.relational import materialize, numbered_in_order, ordered_list
+from lodestar.operators.relational import materialize, numbered_in_order, ordered_list, score_thresholds
 from lodestar.operators.sessions import (
     cell_sessions, distinct_sessions, distinct_stamps, session_order, session_order_key,
     session_revenue, timed_sessions, with_revenue,
@@ -237,6 +237,30 @@ def monthly_channel_summary(channels: DataFrame, stamps: DataFrame, txns: DataFr
     return cells.select(*SUMMARY_COLUMNS)
 
 
+def channel_summary_by_first_channel(channels: DataFrame, stamps: DataFrame, txns: DataFrame) -> DataFrame:
+    """The monthly summary by the channel of each user's first session instead of each session's own.
+
+    ``year_month, first_channel, unique_users, paid_users, conversion_rate, gross_revenue, net_revenue``
+    of the cells with a purchase. First sessions order by time, an unknown one last, then by id. A
+    user's months are gathered in one small list, bounded by the calendar, beside the first channel.
+    """
+    sessions = with_revenue(timed_sessions(channels, stamps).where(F.col("userid").isNotNull()), txns)
+    order = session_order_key()
+    months = sessions.groupBy("userid", month_label("ts").alias("year_month")).agg(
+        F.min(order).alias("first"), F.min_by("channel", order).alias("channel"),
+        F.max(F.col("transactions") > 0).alias("paid"), F.sum("gross_revenue").alias("gross"), F.sum("net_revenue").alias("net"))
+    users = months.groupBy("userid").agg(
+        F.min_by("channel", "first").alias("first_channel"),
+        F.collect_list(F.struct("year_month", "paid", "gross", "net")).alias("months"))
+    cells = (users.where(F.col("first_channel").isNotNull()).select("first_channel", F.inline("months"))
+             .where(F.col("year_month").isNotNull()).groupBy("year_month", "first_channel").agg(
+                 F.count(F.lit(1)).alias("unique_users"), F.count(F.when(F.col("paid"), True)).alias("paid_users"),
+                 F.sum("gross").cast("long").alias("gross_revenue"), F.sum("net").cast("long").alias("net_revenue")))
+    return cells.where("paid_users > 0").select(
+        "year_month", "first_channel", "unique_users", "paid_users",
+        safe_ratio("paid_users", "unique_users").alias("conversion_rate"), "gross_revenue", "net_revenue")
+
+
 def channel_conversion(channels: DataFrame, stamps: DataFrame, txns: DataFrame,
                        include_unpaid: bool = False) -> DataFrame:
     """``year_month, channel, unique_users, paid_users, conversion_rate``."""
@@ -379,6 +403,66 @@ def distinct_user_channels(channels: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("sessions")))
 
 
+def _month_text(month) -> Column:
+    """'yyyy-MM' of a number of months since year 0."""
+    return F.format_string("%04d-%02d", F.floor(month / 12).cast("int"), (month % 12).cast("int") + 1)
+
+
+def cohort_lifetime_value(channels: DataFrame, stamps: DataFrame, txns: DataFrame) -> DataFrame:
+    """Running payers and net revenue per monthly cohort and month since its users' first session.
+
+    ``cohort_month, months_since, cohort_users, paid_users, net_revenue, revenue_per_user``, for every
+    month up to the latest one of any session, quiet ones too. Only sessions with a known user and time
+    count. A user's months are gathered in one small map, bounded by the calendar; a payer is counted
+    in the month of the first purchase, so that the counts of the months add up.
+    """
+    sessions = with_revenue(timed_sessions(channels, stamps, USER_ONLY)
+                            .where(F.col("ts").isNotNull() & F.col("userid").isNotNull()), txns)
+    months = sessions.groupBy("userid", month_index("ts").alias("month")).agg(
+        F.max(F.col("transactions") > 0).alias("paid"), F.sum("net_revenue").alias("net"))
+    users = months.groupBy("userid").agg(
+        F.min("month").alias("cohort"), F.min(F.when(F.col("paid"), F.col("month"))).alias("first_paid"),
+        F.max("month").alias("last"), F.collect_list(F.struct("month", "net")).alias("months"))
+    cells = materialize(
+        users.select("cohort", "last", F.explode(F.transform("months", lambda m: F.struct(
+            m["month"].alias("month"), m["net"].alias("net"), (m["month"] == F.col("cohort")).cast("int").alias("first"),
+            F.coalesce(m["month"] == F.col("first_paid"), F.lit(False)).cast("int").alias("payer")))).alias("m"))
+        .groupBy("cohort", F.col("m.month").alias("month")).agg(
+            F.sum("m.first").alias("users"), F.sum("m.payer").alias("payers"), F.sum("m.net").alias("net"),
+            F.max("last").alias("last")))
+    latest = cells.agg(F.max("last")).first()[0]
+    grid = cells.select("cohort").distinct().select(
+        "cohort", F.explode(F.sequence("cohort", F.lit(latest).cast("int"))).alias("month"))
+    so_far = Window.partitionBy("cohort").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = {name: F.coalesce(F.sum(name).over(so_far), F.lit(0)).cast("long") for name in ("users", "payers", "net")}
+    return (grid.join(cells, ["cohort", "month"], "left")
+            .select(_month_text(F.col("cohort")).alias("cohort_month"), (F.col("month") - F.col("cohort")).cast("int").alias("months_since"),
+                    total["users"].alias("cohort_users"), total["payers"].alias("paid_users"), total["net"].alias("net_revenue"))
+            .withColumn("revenue_per_user", safe_ratio("net_revenue", "cohort_users")))
+
+
+def user_rfm_scores(channels: DataFrame, stamps: DataFrame, txns: DataFrame, scores: int = 5) -> DataFrame:
+    """Recency, frequency and monetary scores from 1 to ``scores`` (the best) of every paying user.
+
+    ``userid, last_paid_ts, paid_sessions, net_revenue`` and a score for each of the three: users with
+    equal values score alike. Only sessions with a known user and time count.
+    """
+    paid = (timed_sessions(channels, stamps, USER_ONLY).where(F.col("ts").isNotNull() & F.col("userid").isNotNull())
+            .join(session_revenue(txns), "sessionid"))
+    users = materialize(paid.groupBy("userid").agg(
+        F.max("ts").alias("last_paid_ts"), F.count(F.lit(1)).alias("paid_sessions"),
+        F.sum("net_revenue").cast("long").alias("net_revenue")))
+
+    def score(column: str) -> Column:
+        kind = users.schema[column].dataType
+        reached = [F.coalesce(F.col(column) >= F.lit(least).cast(kind), F.lit(False)).cast("int")
+                   for least in score_thresholds(users, column, scores)]
+        return sum(reached, F.lit(1)).cast("int")
+
+    return users.select("*", score("last_paid_ts").alias("recency_score"), score("paid_sessions").alias("frequency_score"),
+                        score("net_revenue").alias("monetary_score"))
+
+
 # ---------------------------------------------------------- data reconciliation
 
 def session_snapshot(channels: DataFrame, stamps: DataFrame) -> DataFrame:
