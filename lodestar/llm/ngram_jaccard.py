@@ -56,7 +56,7 @@ class SizeBounds:
             low, high = self._edges[level], self._edges[level + 1] - 1
             if high >= size and low <= 100 * size // self.percent:
                 differ = 2 * high * (100 - self.percent) // (100 + self.percent)
-                spare = 2 + differ // 2
+                spare = 2 + differ // 4
                 if differ:
                     found.append((level, differ + spare, spare))
         return found
@@ -111,21 +111,18 @@ def _summaries(rows: DataFrame, words: int, percent: int, lower: bool) -> DataFr
 def _candidates(summaries: DataFrame, classes: DataFrame) -> DataFrame:
     """(id, key): the range keys that texts share with enough others to link to one.
 
-    Most range keys are found in one document only. Of two documents that share ``least`` of their
-    keys, the smallest shared one is among the first ``all - least + 1`` of either, so only these are
-    counted at first, and where they are aggregated. Only documents that share one of them send all.
+    Most range keys are found in one document only. They are counted where they are aggregated, so
+    only the keys of documents that share enough of them move again.
     """
     copied = broadcast_if_small(materialize(
         summaries.join(classes.where("copies > 1"), list(_CLASS)).where(F.col("id") > F.col("first")).select("id")))
     levels = summaries.join(copied, "id", "left_anti")
-    first = F.slice(F.array_sort("keys"), F.lit(1), (F.size("keys") - F.col("least") + 1).cast("int"))
-    levels = levels.where(F.size("keys") >= F.col("least")).withColumn("first", first)
-    alone = (levels.select("id", "level", F.explode("first").alias("key"))
+    alone = (levels.select("id", "level", F.explode("keys").alias("key"))
              .groupBy("key").agg(F.count("*").alias("count"), F.min("id").alias("id"), F.min("level").alias("level"))
              .where("count = 1").groupBy("id", "level").agg(F.count("*").alias("alone")))
     open_levels = broadcast_if_small(materialize(
-        levels.select("id", "level", F.size("first").alias("all")).join(alone, ["id", "level"], "left")
-        .where(F.col("all") > F.coalesce("alone", F.lit(0))).select("id", "level")))
+        levels.select("id", "level", "least", F.size("keys").alias("all")).join(alone, ["id", "level"], "left")
+        .where(F.col("all") - F.coalesce("alone", F.lit(0)) >= F.col("least")).select("id", "level")))
     entries = levels.join(open_levels, ["id", "level"]).select("id", "level", "least", F.explode("keys").alias("key"))
     counts = entries.groupBy("key").agg(F.count("*").alias("count")).where("count > 1")
     # A pair shares at least ``least`` keys, so both can leave out nearly half as many.
