@@ -23,6 +23,7 @@ from lodestar.operators.relational import materialize
 SLICE_BYTES = 4 << 20
 SCALE = 1_000_000_000
 SMOOTHING = 5
+MOST_GROUPS = 100_000
 _DEEPEST = 64
 _IS_LETTER = np.zeros(256, dtype=bool)
 _IS_LETTER[[*range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = True
@@ -158,7 +159,9 @@ def audit_sources(docs: DataFrame, least_docs: int = 30, top_terms: int = 50, te
     an empty table gives no rows. Repeated rows count as often as they are there.
     """
     cells = materialize(term_counts(docs, text_column, lang_column, source_column))
-    groups = cells.where("term is null").select("lang", "source")
+    groups = materialize(cells.where("term is null").select("lang", "source"))
+    # What is known of the groups goes to every task while they are few, so that no language is one task.
+    everywhere = F.broadcast if groups.count() <= MOST_GROUPS else lambda table: table
     vocabulary = (cells.where("term is not null").groupBy("lang", "term")
                   .agg(F.sum("docs").alias("docs"), F.sum("count").alias("lang_count"))
                   .where(F.col("docs") >= least_docs).drop("docs"))
@@ -169,15 +172,15 @@ def audit_sources(docs: DataFrame, least_docs: int = 30, top_terms: int = 50, te
     known = (groups.join(totals, ["lang", "source"], "left")
              .groupBy("lang").agg(F.array_sort(F.collect_list(F.struct(
                  "source", F.coalesce("total", F.lit(0)).alias("total")))).alias("groups"))
-             .join(sizes, "lang"))
+             .join(everywhere(sizes), "lang"))
     by_term = (kept.groupBy("lang", "term")
-               .agg(F.map_from_entries(F.collect_list(F.struct("source", "count"))).alias("counts")).join(known, "lang"))
+               .agg(F.map_from_entries(F.collect_list(F.struct("source", "count"))).alias("counts")).join(everywhere(known), "lang"))
     shares = by_term.select("lang", F.col("groups.source").alias("sources"), F.transform(
         "groups", lambda g: _share(F.coalesce(F.col("counts")[g["source"]], F.lit(0)), g["total"])).alias("shares"))
     pairs = (groups.join(groups.withColumnRenamed("source", "item"), "lang").where(F.col("source") != F.col("item"))
              .join(_pair_sums(shares), ["lang", "source", "item"], "left")
              .select("lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value")))
-    terms = (kept.join(totals, ["lang", "source"]).join(sizes, "lang")
+    terms = (kept.join(everywhere(totals), ["lang", "source"]).join(everywhere(sizes), "lang")
              .select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"),
                      (_share(F.col("count"), F.col("total")) - _share(F.col("lang_count"), F.col("lang_total"))).alias("value"))
              .where("value > 0"))
