@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lodestar.operators.relational import materialize
 
-BLOCK_ENTRIES = 1 << 18
+BLOCK_ENTRIES = 1 << 15  # larger arrays are costly for the collector
 GRID = 1024
 SHIFT = 100_000
 _LARGEST = float(1 << 42)
