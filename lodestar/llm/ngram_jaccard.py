@@ -125,13 +125,14 @@ def _candidates(summaries: DataFrame, classes: DataFrame) -> DataFrame:
         .where(F.col("all") - F.coalesce("alone", F.lit(0)) >= F.col("least")).select("id", "level")))
     entries = levels.join(open_levels, ["id", "level"]).select("id", "level", "least", F.explode("keys").alias("key"))
     counts = entries.groupBy("key").agg(F.count("*").alias("count")).where("count > 1")
-    # A pair shares at least ``least`` keys, so both can leave out nearly half as many.
+    # A pair shares at least ``least`` keys. In one order for all, the rarest first, the first of these
+    # has ``least - 1`` others behind it in both documents, so both can leave out as many.
     own = Window.partitionBy("id", "level")
     members = materialize(
         entries.join(counts, "key")
         .select("id", "key", "least", F.count("*").over(own).alias("shared"),
-                F.row_number().over(own.orderBy(F.desc("count"), "key")).alias("rank"))
-        .where((F.col("shared") >= F.col("least")) & (F.col("rank") > F.floor((F.col("least") - 1) / 2)))
+                F.row_number().over(own.orderBy("count", "key")).alias("rank"))
+        .where(F.col("rank") <= F.col("shared") - F.col("least") + 1)
         .select("id", "key"))
     return members.join(members.groupBy("key").count().where("count > 1").select("key"), "key")
 
