@@ -36,6 +36,12 @@ def month_index(ts: Column | str) -> Column:
     return F.year(c) * 12 + F.month(c) - 1
 
 
+def month_text(month: Column | str) -> Column:
+    """'yyyy-MM' of a number of months since year 0, as :func:`month_index` gives it."""
+    c = _col(month)
+    return F.format_string("%04d-%02d", F.floor(c / 12).cast("int"), (c % 12).cast("int") + 1)
+
+
 def week_start(ts: Column | str) -> Column:
     """The Monday on or before the calendar date of ``ts``."""
     day = F.to_date(_col(ts))

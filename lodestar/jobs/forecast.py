@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.functions import month_label
-from lodestar.operators import forecast
+from lodestar.operators import forecast, verification
 from lodestar.plans.publish import full_refresh
 from lodestar.plans.upsert import fill_by_period, incremental_upsert
 from lodestar.session import fresh_database
@@ -23,6 +23,10 @@ def _history(spark, d):
     return read_table(spark, d, "weather_forecast")
 
 
+def _observations(spark, d):
+    return read_table(spark, d, "weather_observations")
+
+
 def forecast_flatten(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per valid payload and forecast day (first seven days), with the payload's identity."""
     return forecast.flatten_forecast(_payloads(spark, source_dir))
@@ -165,3 +169,15 @@ def forecast_version_timeline(spark: SparkSession, source_dir: str, database: st
     database = database or fresh_database(spark, "warehouse")
     return full_refresh(forecast.version_timeline(_history(spark, source_dir), _payloads(spark, source_dir)),
                         f"{database}.forecast_versions")
+
+
+def forecast_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far forecasts were from observed temperatures, per location and days ahead."""
+    return verification.forecast_accuracy(_payloads(spark, source_dir), _observations(spark, source_dir))
+
+
+def forecast_bias_correction(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """Write ``forecast_corrected``: every forecast, less the mean error known when it was fetched."""
+    database = database or fresh_database(spark, "warehouse")
+    return full_refresh(verification.forecast_bias_correction(_payloads(spark, source_dir), _observations(spark, source_dir)),
+                        f"{database}.forecast_corrected")

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodestar.operators import reports
+from lodestar.operators import growth, journeys, reports, spellings
 from lodestar.plans.publish import build_summary_table, create_table_as, full_refresh
 from lodestar.session import fresh_database
-from lodestar.sources.tables import RAW_TABLES, read_table
+from lodestar.sources.tables import read_table
+
+#: The tables that arrive in whole reloads, whose copies the row counts show.
+RELOADED_TABLES = ("user_session_channel", "session_timestamp", "session_transaction", "nps", "name_gender_lines",
+                   "forecast_payloads", "weather_forecast")
 
 
 def _channels(spark, d):
@@ -177,7 +181,7 @@ def user_channel_path(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def channel_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often users move from one channel to the next between successive sessions."""
-    return reports.channel_transitions(_channels(spark, source_dir), _stamps(spark, source_dir))
+    return journeys.channel_transitions(_channels(spark, source_dir), _stamps(spark, source_dir))
 
 
 def monthly_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -217,8 +221,8 @@ def orphan_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Row and distinct-row counts of every raw table, to spot reloads."""
-    return reports.row_counts({name: read_table(spark, source_dir, name) for name in RAW_TABLES})
+    """Row and distinct-row counts of every reloaded table."""
+    return reports.row_counts({name: read_table(spark, source_dir, name) for name in RELOADED_TABLES})
 
 
 def channel_summary_by_first_channel(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -237,3 +241,26 @@ def user_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recency, frequency and monetary scores of every paying user."""
     return reports.user_rfm_scores(_channels(spark, source_dir), _stamps(spark, source_dir),
                                    _txns(spark, source_dir))
+
+
+def monthly_user_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many users each month are new, stayed, came back or were lost."""
+    return growth.monthly_user_growth(_channels(spark, source_dir), _stamps(spark, source_dir))
+
+
+def time_to_first_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long new users take to buy, by the channel that brought them."""
+    return growth.time_to_first_purchase(_channels(spark, source_dir), _stamps(spark, source_dir),
+                                         _txns(spark, source_dir))
+
+
+def markov_channel_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conversions credited to each channel by what would be lost without it."""
+    return journeys.markov_channel_attribution(_channels(spark, source_dir), _stamps(spark, source_dir),
+                                               _txns(spark, source_dir))
+
+
+def channel_spelling_map(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """Write the lookup table ``channel_spellings``: one clean spelling for every channel as written."""
+    database = database or fresh_database(spark, "sessions")
+    return full_refresh(spellings.channel_spelling_map(_channels(spark, source_dir)), f"{database}.channel_spellings")

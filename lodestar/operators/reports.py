@@ -13,11 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodestar.functions import day_label, month_index, month_label, safe_ratio, week_start
+from lodestar.functions import day_label, month_index, month_label, month_text, safe_ratio, week_start
 from lodestar.operators.relational import materialize, numbered_in_order, ordered_list, score_thresholds
 from lodestar.operators.sessions import (
     cell_sessions, distinct_sessions, distinct_stamps, session_order, session_order_key,
-    session_revenue, timed_sessions, with_revenue,
+    session_revenue, time_bucket, timed_sessions, with_revenue,
 )
 
 
@@ -310,11 +310,6 @@ def user_activity_span(channels: DataFrame, stamps: DataFrame) -> DataFrame:
                  F.count_distinct(month_label("ts")).alias("active_months")))
 
 
-def _time_bucket():
-    """The hour of a session, as text; sessions without a time follow, by the start of their id."""
-    return F.coalesce(F.date_format("ts", "yyyy-MM-dd HH"), F.concat(F.lit("~"), F.substring("sessionid", 1, 3)))
-
-
 def user_session_sequence(channels: DataFrame, stamps: DataFrame) -> DataFrame:
     """``userid, sessionid, ts, session_seq``: each user's sessions numbered in time order.
 
@@ -323,7 +318,7 @@ def user_session_sequence(channels: DataFrame, stamps: DataFrame) -> DataFrame:
     """
     sessions = (timed_sessions(channels, stamps, USER_ONLY).where(F.col("userid").isNotNull())
                 .select("userid", "sessionid", "ts"))
-    return numbered_in_order(sessions, ["userid"], session_order(), _time_bucket(),
+    return numbered_in_order(sessions, ["userid"], session_order(), time_bucket(),
                              name="session_seq").select("userid", "sessionid", "ts", "session_seq")
 
 
@@ -332,27 +327,10 @@ def user_channel_path(channels: DataFrame, stamps: DataFrame) -> DataFrame:
     sessions = timed_sessions(channels, stamps).where(F.col("userid").isNotNull())
     path = ordered_list(sessions, ["userid"],
                         [F.col("ts").isNull(), F.col("ts"), F.col("sessionid")],
-                        F.col("channel"), _time_bucket(), "channels")
+                        F.col("channel"), time_bucket(), "channels")
     return path.withColumn("sessions", F.size("channels").cast("long"))
 
 
-def channel_transitions(channels: DataFrame, stamps: DataFrame) -> DataFrame:
-    """``from_channel, to_channel, transitions, users``: moves between successive sessions of a user.
-
-    Sessions are numbered per user and joined to their successor on (user, number), so no user's
-    history gathers in one task.
-    """
-    sessions = (timed_sessions(channels, stamps).where(F.col("userid").isNotNull())
-                .select("userid", "sessionid", "ts", "channel"))
-    numbered = materialize(numbered_in_order(sessions, ["userid"], session_order(), _time_bucket(), name="seq")
-                           .select("userid", "seq", "channel"))
-    following = numbered.select("userid", (F.col("seq") - 1).alias("seq"), F.col("channel").alias("to_channel"))
-    return (numbered.withColumnRenamed("channel", "from_channel").join(following, ["userid", "seq"])
-            .groupBy("from_channel", "to_channel", "userid").agg(F.count("*").alias("moves"))
-            .groupBy("from_channel", "to_channel")
-            .agg(F.sum("moves").alias("transitions"), F.count("*").alias("users")))
-
-
 def _cohorts(users: DataFrame, extra: list[str]) -> DataFrame:
     """Counts per (``extra``, cohort, months_since) from per-user ``months`` arrays."""
     active = users.select(*extra, F.array_min("months").alias("cohort"),
@@ -403,11 +381,6 @@ def distinct_user_channels(channels: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("sessions")))
 
 
-def _month_text(month) -> Column:
-    """'yyyy-MM' of a number of months since year 0."""
-    return F.format_string("%04d-%02d", F.floor(month / 12).cast("int"), (month % 12).cast("int") + 1)
-
-
 def cohort_lifetime_value(channels: DataFrame, stamps: DataFrame, txns: DataFrame) -> DataFrame:
     """Running payers and net revenue per monthly cohort and month since its users' first session.
 
@@ -436,7 +409,7 @@ def cohort_lifetime_value(channels: DataFrame, stamps: DataFrame, txns: DataFram
     so_far = Window.partitionBy("cohort").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     total = {name: F.coalesce(F.sum(name).over(so_far), F.lit(0)).cast("long") for name in ("users", "payers", "net")}
     return (grid.join(cells, ["cohort", "month"], "left")
-            .select(_month_text(F.col("cohort")).alias("cohort_month"), (F.col("month") - F.col("cohort")).cast("int").alias("months_since"),
+            .select(month_text(F.col("cohort")).alias("cohort_month"), (F.col("month") - F.col("cohort")).cast("int").alias("months_since"),
                     total["users"].alias("cohort_users"), total["payers"].alias("paid_users"), total["net"].alias("net_revenue"))
             .withColumn("revenue_per_user", safe_ratio("net_revenue", "cohort_users")))
 

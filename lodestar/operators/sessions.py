@@ -81,6 +81,11 @@ def session_order(ts: str = "ts", sessionid: str = "sessionid") -> list[Column]:
     return [F.col(ts).asc_nulls_last(), F.col(sessionid).asc()]
 
 
+def time_bucket() -> Column:
+    """The hour of a session, as text; sessions without a time follow, by the start of their id."""
+    return F.coalesce(F.date_format("ts", "yyyy-MM-dd HH"), F.concat(F.lit("~"), F.substring("sessionid", 1, 3)))
+
+
 def cell_sessions(channels: DataFrame, stamps: DataFrame, txns: DataFrame,
                   period: Column | None = None, period_name: str = "year_month") -> DataFrame:
     """Timed sessions that belong to a (period, channel) cell, with their revenue.

@@ -18,10 +18,10 @@ SCHEMAS: dict[str, str] = {
     "forecast_payloads": "payload_id BIGINT, location_id BIGINT, fetched_at TIMESTAMP_NTZ, body STRING",
     "weather_forecast": ("location_id BIGINT, date DATE, temp DOUBLE, min_temp DOUBLE, "
                          "max_temp DOUBLE, created_date TIMESTAMP_NTZ"),
+    "weather_observations": ("observation_id BIGINT, location_id BIGINT, date DATE, temp DOUBLE, "
+                             "reported_at TIMESTAMP_NTZ"),
 }
 
-RAW_TABLES = tuple(SCHEMAS)
-
 
 def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"

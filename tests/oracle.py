@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-from lodestar.sources.tables import RAW_TABLES
+from lodestar.sources.tables import SCHEMAS
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "lodestar" / "jobs" / "sql"
 
@@ -20,7 +20,7 @@ def reference_sql(name: str) -> str:
 
 def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for table in RAW_TABLES:
+    for table in SCHEMAS:
         path = Path(source_dir) / f"{table}.parquet"
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
