@@ -3,7 +3,7 @@
 Fixed rules reject very short and highly repetitive texts. The others are judged by how unusual
 they are among texts of their own language and source: the mean and covariance of a vector of
 transformed statistics are estimated robustly (minimum covariance determinant, by concentration
-steps), and texts beyond a Mahalanobis distance are rejected. Every group has its own estimate, which
+steps from several starts, of which the one with the smallest determinant counts), and texts beyond a Mahalanobis distance are rejected. Every group has its own estimate, which
 leans on that of its language, and this on that of all texts, the more the fewer texts it rests on.
 """
 
@@ -21,6 +21,10 @@ from lodestar.operators.relational import materialize
 SPACE = r"[\x20\x09-\x0D]+"
 CORE_SHARE = 0.75
 STEPS = 3
+#: By how much the covariance of the nearest 75 percent falls short of that of all rows, for normally
+#: distributed vectors of four statistics: 0.75 over the chance that a chi-squared variable with six
+#: degrees of freedom stays below the 0.75 quantile of one with four.
+CONSISTENCY = 1.4864
 #: A group's estimate counts as if so many texts of the next larger group were added to it.
 BORROWED = 100
 #: The distance that 99.9 percent of normally distributed vectors of four statistics stay within.
@@ -80,9 +84,9 @@ def _vector() -> dict[str, Column]:
 
 
 def _moments(rows: DataFrame, names: list[str]) -> DataFrame:
-    """Number, mean and covariance of each group's rows."""
+    """Number and mean of each group's nearest rows, and the covariance that they stand for."""
     sums = [F.avg(a).alias(f"mean_{a}") for a in names]
-    sums += [F.covar_pop(a, b).alias(f"cov_{a}_{b}") for a, b in _pairs(names)]
+    sums += [(CONSISTENCY * F.covar_pop(a, b)).alias(f"cov_{a}_{b}") for a, b in _pairs(names)]
     return rows.groupBy("group").agg(F.count("*").alias("count"), *sums)
 
 
@@ -90,6 +94,40 @@ def _pairs(names: list[str]) -> list[tuple[str, str]]:
     return [(a, b) for i, a in enumerate(names) for b in names[:i + 1]]
 
 
+def _starts(judged: DataFrame, names: list[str]) -> DataFrame:
+    """Three first estimates of each group, named ``<start> <group>``.
+
+    Medians with the floors as scales, medians with quartile ranges as scales, and the plain moments.
+    """
+    quartiles = {n: F.percentile_approx(n, [0.25, 0.5, 0.75]) for n in names}
+    stats = materialize(judged.groupBy("group").agg(
+        *[q.alias(f"quartiles_{n}") for n, q in quartiles.items()], *[F.avg(n).alias(f"plain_{n}") for n in names],
+        *[F.covar_pop(a, b).alias(f"cov_{a}_{b}") for a, b in _pairs(names)]))
+    medians = [F.get(f"quartiles_{n}", F.lit(1)).alias(f"mean_{n}") for n in names]
+    # 1.35 standard deviations lie between the quartiles of a normal distribution.
+    spread = {n: (F.get(f"quartiles_{n}", F.lit(2)) - F.get(f"quartiles_{n}", F.lit(0))) / 1.35 for n in names}
+
+    def start(number: int, centre: list[Column], covariance) -> DataFrame:
+        return stats.select(F.concat(F.lit(f"{number} "), "group").alias("group"), *centre,
+                            *[covariance(a, b).alias(f"cov_{a}_{b}") for a, b in _pairs(names)])
+
+    return (start(0, medians, lambda a, b: F.lit(0.0))
+            .unionByName(start(1, medians, lambda a, b: spread[a] * spread[a] if a == b else F.lit(0.0)))
+            .unionByName(start(2, [F.col(f"plain_{n}").alias(f"mean_{n}") for n in names],
+                               lambda a, b: F.col(f"cov_{a}_{b}"))))
+
+
+def _smallest(moments: DataFrame, names: list[str]) -> DataFrame:
+    """Of each group's estimates, that with the smallest determinant; the first start wins ties."""
+    factors = _estimates(moments, names)
+    size = reduce(add, [F.log(F.col(f"low_{n}_{n}")) for n in names])
+    start, group = F.substring_index("group", " ", 1), F.expr("substring(group, instr(group, ' ') + 1)")
+    columns = moments.columns[1:]
+    best = (moments.join(factors.select("group", size.alias("_size")), "group")
+            .groupBy(group.alias("group")).agg(F.min_by(F.struct(*columns), F.struct("_size", start)).alias("best")))
+    return best.select("group", "best.*")
+
+
 def _blended(moments: DataFrame, levels: DataFrame, names: list[str]) -> DataFrame:
     """Moments of the smallest groups, each with ``BORROWED`` texts of the next larger group added.
 
@@ -140,6 +178,20 @@ def _core(rows: DataFrame) -> DataFrame:
             .where(F.col("distance") <= F.col("limit")).drop("limit"))
 
 
+def robust_moments(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Number of core rows, mean and covariance of each ``group`` by its minimum covariance determinant.
+
+    All starts of all groups take their concentration steps in the same passes over the rows.
+    """
+    starts = _starts(rows, names)
+    rows = rows.select(*names, F.explode(F.array(
+        *[F.concat(F.lit(f"{i} "), "group") for i in range(3)])).alias("group"))
+    moments = starts
+    for _ in range(STEPS):
+        moments = materialize(_moments(_core(_distances(rows, _estimates(moments, names), names)), names))
+    return materialize(_smallest(moments, names))
+
+
 def judge_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                 group_columns: tuple[str, ...] = ("lang", "source")) -> DataFrame:
     """Return (id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
@@ -162,14 +214,7 @@ def judge_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
               for i in range(len(groups) + 1)}
     stats = materialize(stats.withColumn("base_failed", failed).withColumns(levels).withColumns(vector).drop(*groups))
     judged = stats.where("not base_failed").select(*names, F.explode(F.array(*levels)).alias("group"))
-    # The start: each group's medians, with the floors as scales.
-    medians = judged.groupBy("group").agg(*[F.percentile_approx(n, 0.5).alias(f"mean_{n}") for n in names])
-    medians = medians.select("*", *[F.lit(FLOORS[a] if a == b else 0.0).alias(f"low_{a}_{b}")
-                                    for i, a in enumerate(names) for b in names[:i + 1]])
-    core = _distances(judged, medians, names)
-    for _ in range(STEPS):
-        moments = materialize(_moments(_core(core), names))
-        core = _distances(judged, _estimates(moments, names), names)
+    moments = robust_moments(judged, names)
     estimates = _estimates(_blended(moments, materialize(stats.select(*levels).distinct()), names), names)
     result = _distances(stats.withColumnRenamed(list(levels)[-1], "group"), estimates, names)
     near = F.coalesce(F.col("distance") <= FARTHEST, F.lit(True))

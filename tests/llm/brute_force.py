@@ -3,6 +3,8 @@
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ALPHANUMERIC = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -112,3 +114,21 @@ def source_audit(rows, least_docs, top_terms):
             order = sorted(values, key=lambda v: (-v[0], v[1].encode()))[:most]
             found |= {(lang, source, part, item, value, rank) for rank, (value, item) in enumerate(order, 1)}
     return found
+
+
+def robust_moments(rows, floors, steps, factor):
+    """Mean and covariance of the nearest 75 percent, from three starts, for one group of vectors."""
+    def quantile(values, share):
+        return np.sort(values, axis=0)[int(np.ceil(share * len(values))) - 1]
+
+    floor, median = np.diag(np.square(floors)), quantile(rows, 0.5)
+    spread = (quantile(rows, 0.75) - quantile(rows, 0.25)) / 1.35
+    found = []
+    for mean, cov in [(median, 0 * floor), (median, np.diag(spread ** 2)), (rows.mean(0), np.cov(rows.T, bias=True))]:
+        for _ in range(steps):
+            apart = rows - mean
+            distance = np.sqrt(np.sum(apart @ np.linalg.inv(cov + floor) * apart, axis=1))
+            core = rows[distance <= quantile(distance, 0.75)]
+            mean, cov = core.mean(0), factor * np.cov(core.T, bias=True)
+        found.append((np.linalg.det(cov + floor), mean, cov))
+    return min(found, key=lambda f: f[0])[1:]
