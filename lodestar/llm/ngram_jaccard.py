@@ -27,7 +27,7 @@ from pyspark.sql.window import Window
 
 from lodestar.llm.id_sets import broadcast_if_small
 from lodestar.llm.set_links import linked_groups
-from lodestar.llm.text_batches import chunks, mix, ngram_sets
+from lodestar.llm.text_batches import HASHED_BYTES, chunks, mix, ngram_sets
 from lodestar.operators.relational import materialize
 
 LEVEL_GROWTH = 1.5
@@ -91,7 +91,7 @@ def _summaries(rows: DataFrame, words: int, percent: int, lower: bool) -> DataFr
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bounds = SizeBounds(percent)
-        for batch in chunks(batches):
+        for batch in chunks(batches, limit=HASHED_BYTES):
             found, places = [], []
             for place, own in enumerate(ngram_sets(batch, words, lower)):
                 digests = own.sum(dtype=np.uint64).view(np.int64), mix(own).sum(dtype=np.uint64).view(np.int64)

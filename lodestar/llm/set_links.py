@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lodestar.llm.components import connected_components
 from lodestar.llm.id_sets import broadcast_if_small
-from lodestar.llm.text_batches import chunks, ngram_sets
+from lodestar.llm.text_batches import HASHED_BYTES, chunks, ngram_sets
 from lodestar.operators.relational import materialize
 
 BLOCK_ROWS = 512
@@ -34,7 +34,7 @@ def least_overlap(total: np.ndarray, percent: int) -> np.ndarray:
 def hashed_sets(rows: DataFrame, words: int, lower: bool) -> DataFrame:
     """(id, ngrams): the sorted n-gram hashes of each text as 64-bit numbers in one binary value."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
+        for batch in chunks(batches, limit=HASHED_BYTES):
             sets = [s.tobytes() for s in ngram_sets(batch, words, lower)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary())],
                                              ["id", "ngrams"])

@@ -15,6 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 20
+#: Hashing holds about 100 bytes for each byte of text at once, so it takes smaller chunks.
+HASHED_BYTES = 1 << 18
 _MASK = (1 << 64) - 1
 _BASES = {"byte": 0x9E3779B97F4A7C15, "word": 0xD1342543DE82EF95}
 _PRIME = np.uint64((1 << 31) - 1)
@@ -46,7 +48,7 @@ def _power_tables(kind: str, size: int) -> tuple[np.ndarray, np.ndarray]:
     have = _powers.get(kind)
     if have is None or len(have[0]) < size:
         base = _BASES[kind]
-        length = max(size, CHUNK_BYTES + 1)
+        length = 1 << size.bit_length()
         tables = []
         for factor in (base, pow(base, -1, _MASK + 1)):
             steps = np.full(length, factor, dtype=np.uint64)
@@ -70,7 +72,7 @@ def _prime_powers(size: int) -> tuple[np.ndarray, np.ndarray]:
         prime, tables = int(_PRIME), []
         for factor in (_PRIME_BASE, pow(_PRIME_BASE, -1, prime)):
             table = np.ones(1, dtype=np.uint64)
-            while len(table) <= max(size, CHUNK_BYTES):
+            while len(table) <= size:
                 step = np.uint64(pow(factor, len(table), prime))
                 table = np.append(table, _below_prime(table * step))
             tables.append(table)
