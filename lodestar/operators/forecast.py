@@ -10,7 +10,7 @@ first seven each carry a numeric ``dt`` (epoch seconds), ``temp.day``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions import epoch_date, month_label, plain_double_text
@@ -20,7 +20,7 @@ FORECAST_DAYS = 7
 
 # Only the fields read below; numbers are doubles so 11 and 11.0 parse alike. The days stay text
 # until the needed ones are parsed, so a faulty later day does not matter.
-PAYLOAD_SCHEMA = "doc STRUCT<timezone_offset: DOUBLE, daily: ARRAY<STRING>>"
+PAYLOAD_SCHEMA = "timezone_offset DOUBLE, daily ARRAY<STRING>, _end LONG"
 DAY_SCHEMA = "dt DOUBLE, temp STRUCT<day: DOUBLE, min: DOUBLE, max: DOUBLE>"
 JSON_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
@@ -30,6 +30,19 @@ REJECT_REASONS = ("null_body", "invalid_json", "short_daily", "missing_value")
 HISTORY_COLUMNS = ("location_id", "date", "temp", "min_temp", "max_temp", "created_date")
 
 
+def _marked_object(body: Column) -> Column:
+    """The JSON object with a last field ``_end`` added, or NULL if the text has no outer braces.
+
+    The parser ignores what follows a value. Only if the text is one object does the added field
+    end up in it; its value is a hash of the text, so that the text can't hold it already.
+    """
+    text = F.btrim(body, F.lit(" \t\r\n"))
+    opened = F.substring(text, F.lit(1), F.length(text) - 1)
+    comma = F.when(F.btrim(opened, F.lit(" \t\r\n")) == "{", "").otherwise(",")
+    return F.when(text.startswith("{") & text.endswith("}"),
+                  F.concat(opened, comma, F.lit('"_end":'), F.xxhash64(body).cast("string"), F.lit("}")))
+
+
 def parse_payloads(payloads: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
     """Distinct payloads with ``head`` (first ``days`` forecast elements, NULL
     unless the payload is valid), ``timezone_offset`` and ``reason`` (NULL when
@@ -39,20 +52,16 @@ def parse_payloads(payloads: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
     travels through the shuffle that drops redelivered copies, never the
     (possibly long) body itself.
     """
-    # The parser ignores what follows a value. So the body is read as a field of an object and as the
-    # element of an array: text that closes the one early breaks the other.
-    field = F.from_json(F.concat(F.lit('{"doc":'), "body", F.lit("}")), PAYLOAD_SCHEMA, JSON_OPTIONS)["doc"]
-    alone = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "ARRAY<STRUCT<timezone_offset: DOUBLE>>", JSON_OPTIONS)
-    parsed = payloads.select("payload_id", "location_id", "fetched_at",
-                             F.col("body").isNull().alias("_no_body"),
-                             (F.coalesce(F.size(alone), F.lit(0)) != 1).alias("_not_alone"), field.alias("_doc"))
+    parsed = payloads.select("payload_id", "location_id", "fetched_at", F.col("body").isNull().alias("_no_body"),
+                             F.xxhash64("body").alias("_mark"),
+                             F.from_json(_marked_object(F.col("body")), PAYLOAD_SCHEMA, JSON_OPTIONS).alias("_doc"))
     parsed = parsed.withColumn("_head", F.transform(
         F.slice("_doc.daily", 1, days), lambda day: F.from_json(day, DAY_SCHEMA, JSON_OPTIONS)))
     head = F.col("_head")
     incomplete = F.exists(head, lambda e: e["dt"].isNull() | e["temp"]["day"].isNull()
                           | e["temp"]["min"].isNull() | e["temp"]["max"].isNull())
     reason = (F.when(F.col("_no_body"), "null_body")
-              .when(F.col("_not_alone") | F.col("_doc").isNull(), "invalid_json")
+              .when(~F.col("_mark").eqNullSafe(F.col("_doc._end")), "invalid_json")
               .when(F.coalesce(F.size("_doc.daily"), F.lit(-1)) < days, "short_daily")
               .when(incomplete, "missing_value"))
     checked = parsed.select("payload_id", "location_id", "fetched_at",

@@ -251,3 +251,21 @@ def test_payloads_are_judged_exactly(spark):
         "payload_id", "1L AS location_id", "TIMESTAMP_NTZ '2022-01-01' AS fetched_at", "body")
     assert {r["payload_id"]: r["reason"] for r in forecast.parse_payloads(rows).collect()} == {
         1: "invalid_json", 2: "missing_value", 3: None, 4: None}
+
+
+def test_only_one_whole_object_is_a_payload(spark):
+    day = '{"dt": 1, "temp": {"day": 1, "min": 0, "max": 2}}'
+    good = f'{{"daily": [{",".join([day] * 7)}]}}'
+    # Made-up bodies, most of them deliberately corrupted.
+    reasons = {
+        good: None, f" \n{good}\t": None, good[:-1] + ', "timezone_offset": "x"}': None,
+        "{}": "short_daily", " { } ": "short_daily", '{"daily": 5}': "short_daily",
+        good + " {}": "invalid_json", good + " }": "invalid_json", good + " x}": "invalid_json",
+        good + ", " + good: "invalid_json", good + "] [" + good: "invalid_json", f"[{good}]": "invalid_json",
+        good + ', "a": {}': "invalid_json", good[:-1]: "invalid_json", good[:-1] + ",}": "invalid_json",
+        good[:-1] + ', "a": "}': "invalid_json", good[:-1] + ', "a": {"b": 1}': "invalid_json",
+        good.replace('"daily"', "'daily'"): "invalid_json", "": "invalid_json", "null": "invalid_json", "{": "invalid_json"}
+    rows = spark.createDataFrame(list(enumerate(reasons)), "payload_id BIGINT, body STRING").selectExpr(
+        "payload_id", "1L AS location_id", "TIMESTAMP_NTZ '2022-01-01' AS fetched_at", "body")
+    found = {r["payload_id"]: r["reason"] for r in forecast.parse_payloads(rows).collect()}
+    assert {body: found[number] for number, body in enumerate(reasons)} == reasons
