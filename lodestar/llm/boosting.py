@@ -50,31 +50,41 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def fit_boosted_trees(x: np.ndarray, y: np.ndarray, trees: int = 40, depth: int = 3, rate: float = 0.2,
-                      least_rows: int = 10, row_share: float = 0.7, seed: int = 7) -> BoostedTrees:
-    """Fit to rows ``x`` and labels ``y`` in {0, 1}; each tree sees a random share of the rows."""
+                      least_rows: int = 10, row_share: float = 0.7, seed: int = 7,
+                      counts: np.ndarray | None = None) -> BoostedTrees:
+    """Fit to rows ``x`` and labels ``y`` in {0, 1}; each tree sees a random share of the rows.
+
+    With ``counts``, each row stands for so many equal ones. A feature then has at most ``BINS``
+    values, which are all tried as thresholds.
+    """
     rng = np.random.default_rng(seed)
-    edges = [np.unique(np.quantile(column, np.linspace(0, 1, BINS)[:-1], method="lower")) for column in x.T]
+    if counts is None:
+        counts = np.ones(len(y))
+        edges = [np.unique(np.quantile(column, np.linspace(0, 1, BINS)[:-1], method="lower")) for column in x.T]
+    else:
+        edges = [np.unique(column) for column in x.T]
     codes = np.column_stack([np.searchsorted(edge, column, side="left")
                              for edge, column in zip(edges, x.T, strict=True)])
-    share = np.clip(y.mean(), 1e-3, 1 - 1e-3)
+    share = np.clip(np.average(y, weights=counts), 1e-3, 1 - 1e-3)
     model = BoostedTrees(float(np.log(share / (1 - share))), [])
     score = np.full(len(y), model.start)
     for _ in range(trees):
         p = sigmoid(score)
         rows = np.flatnonzero(rng.random(len(y)) < row_share)
         tree = Tree()
-        _grow(tree, codes, edges, y - p, p * (1 - p), rows, depth, least_rows, rate)
+        _grow(tree, codes, edges, counts * (y - p), counts * p * (1 - p), counts, rows, depth, least_rows, rate)
         model.trees.append(tree)
         score += tree.predict(x)
     return model
 
 
 def _grow(tree: Tree, codes: np.ndarray, edges: list[np.ndarray], gradient: np.ndarray, weight: np.ndarray,
-          rows: np.ndarray, depth: int, least_rows: int, rate: float) -> int:
+          counts: np.ndarray, rows: np.ndarray, depth: int, least_rows: int, rate: float) -> int:
     node = tree.add()
     total, mass = gradient[rows].sum(), weight[rows].sum() + 1.0
     tree.value[node] = float(rate * total / mass)
-    if not depth or len(rows) < 2 * least_rows:
+    size = counts[rows].sum()
+    if not depth or size < 2 * least_rows:
         return node
     width, features = BINS + 1, codes.shape[1]
     cells = (codes[rows] + np.arange(features) * width).ravel()
@@ -83,14 +93,14 @@ def _grow(tree: Tree, codes: np.ndarray, edges: list[np.ndarray], gradient: np.n
         sums = np.bincount(cells, np.repeat(values, features), features * width)
         return np.cumsum(sums.reshape(features, width), axis=1)
 
-    g, h, n = below(gradient[rows]), below(weight[rows]) + 1.0, below(np.ones(len(rows)))
+    g, h, n = below(gradient[rows]), below(weight[rows]) + 1.0, below(counts[rows])
     gain = g ** 2 / h + (total - g) ** 2 / (mass - h + 2.0) - total ** 2 / mass
-    gain[(n < least_rows) | (len(rows) - n < least_rows)] = 0
+    gain[(n < least_rows) | (size - n < least_rows)] = 0
     feature, code = np.unravel_index(np.argmax(gain), gain.shape)
     if gain[feature, code] <= 1e-6 or code >= len(edges[feature]):
         return node
     goes_left = codes[rows, feature] <= code
     tree.feature[node], tree.threshold[node] = int(feature), float(edges[feature][code])
     for side, part in ((tree.left, rows[goes_left]), (tree.right, rows[~goes_left])):
-        side[node] = _grow(tree, codes, edges, gradient, weight, part, depth - 1, least_rows, rate)
+        side[node] = _grow(tree, codes, edges, gradient, weight, counts, part, depth - 1, least_rows, rate)
     return node

@@ -9,16 +9,13 @@ its score passes a threshold that was calibrated for few false reports.
 
 from __future__ import annotations
 
-import heapq
 import re
-import zlib
 from bisect import bisect_left
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 from itertools import accumulate
-from operator import or_
+from math import log2
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +29,11 @@ from lodestar.operators.relational import materialize
 BASE_KINDS = ("email", "ip", "card", "phone")
 ADDED_KINDS = ("number", "secret", "spelled_email")
 KINDS = BASE_KINDS + ADDED_KINDS
-#: Training examples of each kind and label, and those that a single text can give.
-MOST_EXAMPLES = 2_000
-MOST_OF_A_TEXT = 50
+#: Different training examples of each kind and label; equal ones are counted, however many they are.
+MOST_EXAMPLES = 10_000
+#: What a kind and label with more examples than this weighs when trees are fitted.
+EVEN_WEIGHT = 2_000
+LEVELS = 48
 PRECISION = 0.98
 CONTEXT = 24
 
@@ -134,23 +133,29 @@ def candidates(text: str) -> list[Span]:
     return in_order(found)
 
 
-def features(text: str, span: Span) -> list[float]:
-    """Format of a candidate, without the words around it that :func:`evidence` goes by.
+def level(count: int) -> int:
+    """Small counts as they are, larger ones by their order of magnitude; below ``LEVELS``."""
+    return count if count < 32 else min(LEVELS - 1, 32 + int(6 * log2(count / 32)))
 
-    If trees saw those words, they would take every candidate without them for clean.
+
+def features(text: str, span: Span) -> list[int]:
+    """Kind and format of a candidate, without the words around it that :func:`evidence` goes by.
+
+    If trees saw those words, they would take every candidate without them for clean. All values are
+    levels from 0 to ``LEVELS`` - 1, so that equal candidates can be counted.
     """
     start, end, kind = span
     own, before, after = text[start:end], text[max(0, start - CONTEXT):start], text[end:end + CONTEXT]
     digits = [c for c in own if c in "0123456789"]
     letters = [c for c in own if c.isalpha()]
     changes = sum((a in "0123456789") != (b in "0123456789") for a, b in zip(own, own[1:], strict=False))
-    return [
-        float(KINDS.index(kind)), float(len(own)), float(len(digits)), len(digits) / len(own),
-        sum(c.isupper() for c in letters) / max(1, len(letters)), len(set(own)) / len(own), changes / len(own),
-        float(sum(c in " ().-" for c in own)), float(sum(c in "+/_-" for c in own)),
-        float(len(digits) >= 14 and passes_luhn("".join(digits))), float("@" in before or "@" in after),
-        float(before[-1:].isalnum() or after[:1].isalnum()),
+    shares = [
+        len(digits) / len(own), sum(c.isupper() for c in letters) / max(1, len(letters)), len(set(own)) / len(own),
+        changes / len(own), len(digits) >= 14 and passes_luhn("".join(digits)), "@" in before or "@" in after,
+        before[-1:].isalnum() or after[:1].isalnum(),
     ]
+    counts = [len(own), len(digits), sum(c in " ().-" for c in own), sum(c in "+/_-" for c in own)]
+    return [KINDS.index(kind), *map(level, counts), *[int((LEVELS - 1) * share) for share in shares]]
 
 
 def overlaps(spans: list[Span], known: list[Span]) -> list[list[Span]]:
@@ -233,67 +238,75 @@ class SpanModel:
 def fit_span_model(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> SpanModel:
     """Fit on two thirds of the candidates and set each kind's threshold on the rest.
 
-    The threshold is the lowest score from which on at least ``PRECISION`` of the held-out
-    candidates are private, where each counts for ``weights`` candidates of the texts. Without
-    enough of them, only surely private spans of the kind are reported.
+    Each row stands for ``weights`` equal candidates. The threshold is the lowest score from which on
+    at least ``PRECISION`` of the held-out candidates are private. Without enough of them, only surely
+    private spans of the kind are reported.
     """
-    if len(y) < 30 or y.min() == y.max():
+    if weights.sum() < 30 or y.min() == y.max():
         return SpanModel(None, {})
-    held = np.random.default_rng(5).random(len(y)) < 1 / 3
-    trees = fit_boosted_trees(x[~held], y[~held])
-    scores, thresholds = trees.predict(x[held]), {}
+    held = np.random.default_rng(5).binomial(weights.astype(np.int64), 1 / 3)
+    fitted = weights > held
+    # A kind and label with very many examples must not drown those with few.
+    _, group = np.unique(np.column_stack([x[:, 0], y]), axis=0, return_inverse=True)
+    even = np.minimum(1, EVEN_WEIGHT / np.bincount(group, weights))[group] * (weights - held)
+    trees = fit_boosted_trees(x[fitted], y[fitted], row_share=1.0, counts=even[fitted])
+    scores, thresholds = trees.predict(x), {}
     for kind in ADDED_KINDS:
-        own = x[held][:, 0] == KINDS.index(kind)
-        order = np.argsort(-scores[own], kind="stable")
-        private, weight = y[held][own][order], weights[held][own][order]
-        good = np.flatnonzero(np.cumsum(private * weight) >= PRECISION * np.cumsum(weight))
-        if len(good) and private[:good[-1] + 1].sum() >= 5:
-            thresholds[kind] = max(0.5, float(scores[own][order][good[-1]]))
+        own = np.flatnonzero((x[:, 0] == KINDS.index(kind)) & (held > 0))
+        own = own[np.argsort(-scores[own], kind="stable")]
+        private, count = np.cumsum(y[own] * held[own]), np.cumsum(held[own])
+        # A threshold lets in all candidates of its score.
+        last = np.append(scores[own][1:] < scores[own][:-1], True)[:len(own)]
+        good = np.flatnonzero(last & (private >= PRECISION * count))
+        if len(good) and private[good[-1]] >= 5:
+            thresholds[kind] = max(0.5, float(scores[own[good[-1]]]) - 1e-9)
     return SpanModel(trees, thresholds)
 
 
-def learn_spans(docs: DataFrame, most_examples: int = MOST_EXAMPLES, id_column: str = "doc_id",
-                text_column: str = "text") -> SpanModel:
-    """Fit on about ``most_examples`` candidates of each kind and label, drawn from all texts.
+def learn_spans(docs: DataFrame, most_examples: int = MOST_EXAMPLES, text_column: str = "text") -> SpanModel:
+    """Fit on all candidates of all texts whose label is clear.
 
-    Rare private spans are thus learned from even if hardly any text has one. The draw depends on
-    ids, texts and places only, not on the file layout.
+    Equal examples are counted where the texts are read. If a kind and label has more than
+    ``most_examples`` different ones, neighbouring levels of their features are joined, in steps down
+    to two levels each, until there are no more; every candidate still counts.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, drawn = Counter(), defaultdict(list)
+        seen = Counter()
+
+        def rows() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array([label for label, _ in seen], pa.int64()),
+                 pa.array([row for _, row in seen], pa.list_(pa.int32())), pa.array(seen.values(), pa.int64())],
+                ["label", "row", "count"])
+
         for batch in chunks(batches):
-            for key, text in zip(batch.column("key").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                spans, own = candidates(text), Counter()
+            for text in batch.column("text").to_pylist():
+                spans = candidates(text)
                 for span, over in zip(spans, overlaps(spans, base_spans(text)), strict=True):
-                    group = span[2], evidence(text, span, over)
-                    own[group] += 1
-                    if group[1] is None or own[group] > MOST_OF_A_TEXT:
-                        continue
-                    seen[group] += 1
-                    # The smallest draws stay: more than this task's part of the final sample.
-                    draw, heap = zlib.crc32(f"{key} {span}".encode()) / (1 << 32), drawn[group]
-                    if len(heap) < 2 * most_examples:
-                        heapq.heappush(heap, (-draw, features(text, span)))
-                    elif -draw > heap[0][0]:
-                        heapq.heapreplace(heap, (-draw, features(text, span)))
-        rows = [(*group, -draw, 0 if i else seen[group], row)
-                for group, heap in drawn.items() for i, (draw, row) in enumerate(heap)]
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows, strict=True)],
-                                             ["kind", "label", "draw", "seen", "row"])
-
-    text = F.col(text_column).cast("string")
-    texts = docs.select(F.xxhash64(F.col(id_column), text).alias("key"), text.alias("text"))
-    examples = materialize(texts.where(F.col("text").rlike("[0-9]|dot|DOT")).mapInArrow(
-        run, "kind string, label long, draw double, seen long, row array<double>"))
-    seen = {(kind, label): count for kind, label, count in examples.groupBy("kind", "label").agg(F.sum("seen")).collect()}
-    if not seen:
+                    label = evidence(text, span, over)
+                    if label is not None:
+                        seen[label, tuple(features(text, span))] += 1
+            if len(seen) > MOST_EXAMPLES:
+                yield rows()
+                seen.clear()
+        yield rows()
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return materialize(rows.groupBy("label", "row").agg(F.sum("count").alias("count")))
+
+    texts = docs.select(F.col(text_column).cast("string").alias("text")).where(F.col("text").rlike("[0-9]|dot|DOT"))
+    examples, step = counted(texts.mapInArrow(run, "label long, row array<int>, count long")), 1
+    while 2 * step < LEVELS and not (examples.groupBy("label", F.col("row")[0]).count()
+                                     .where(F.col("count") > most_examples).isEmpty()):
+        step *= 2
+        # Each level becomes the highest one that it is joined with, so thresholds hold for single levels too.
+        joined = F.transform("row", lambda value, place: F.when(place == 0, value).otherwise(
+            value - value % step + (step - 1)))
+        examples = counted(examples.select("label", joined.alias("row"), "count"))
+    found = sorted((row, label, count) for label, row, count in examples.collect())
+    if not found:
         return SpanModel(None, {})
-    chosen = reduce(or_, [(F.col("kind") == kind) & (F.col("label") == label) & (F.col("draw") < most_examples / count)
-                          for (kind, label), count in seen.items()])
-    rows = sorted((row, label, max(1.0, seen[kind, label] / most_examples))
-                  for kind, label, row in examples.where(chosen).select("kind", "label", "row").collect())
-    x, y, weights = (np.array(column, dtype=float) for column in zip(*rows, strict=True))
+    x, y, weights = (np.array(column, dtype=float) for column in zip(*found, strict=True))
     return fit_span_model(x, y, weights)
 
 

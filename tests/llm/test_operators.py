@@ -315,8 +315,21 @@ def test_rare_examples_are_all_drawn(spark, monkeypatch):
     monkeypatch.setattr(personal_data, "fit_span_model", lambda x, y, weights: drawn.append((y, weights)))
     personal_data.learn_spans(docs, most_examples=200)
     labels, weights = drawn[0]
-    assert labels.sum() == 40 and set(weights[labels == 1]) == {1.0}
-    assert 250 < (labels == 0).sum() < 550 and abs(weights.sum() / 7960 - 1) < 0.2
+    assert weights[labels == 1].sum() == 40 and weights.sum() == 7960
+    assert (labels == 0).sum() <= 400
+
+
+def test_every_example_of_a_text_counts(spark, monkeypatch):
+    rng = random.Random(15)
+    # Made-up keys, most of them in one text; their forms are too many to be kept apart.
+    keys = [f"token = {''.join(rng.choices('abcdef0123', k=39))}a1" for _ in range(3000)]
+    docs = spark.createDataFrame([(1, " ".join(keys)), (2, keys[0]), (2, keys[0]), (3, None)], "doc_id long, text string")
+    seen = []
+    monkeypatch.setattr(personal_data, "fit_span_model", lambda x, y, weights: seen.append((x, weights)))
+    for most in (5, 100_000):
+        personal_data.learn_spans(docs, most_examples=most)
+    assert [weights.sum() for _, weights in seen] == [3002, 3002]
+    assert len(seen[0][0]) <= 5 < len(seen[1][0]) and set(seen[0][0][:, 0]) == {personal_data.KINDS.index("secret")}
 
 
 def test_quality_rules_on_held_out_texts(spark):
