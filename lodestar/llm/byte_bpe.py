@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.llm.text_batches import chunks
+from lodestar.llm.text_batches import chunks, string_hashes, text_bytes
 
 CACHE_ENTRIES = 800_000
 # The published split pattern of this family of vocabularies.
@@ -47,29 +47,40 @@ def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 class _IdLists:
-    """Token ids by string, in flat arrays."""
+    """Token ids by string, in flat arrays; strings are known by their hashes, which take little room."""
 
     def __init__(self) -> None:
-        self.rows: dict[str, int] = {}
-        self._ids = np.zeros(0, dtype=np.int32)
-        self._sizes = self._starts = np.zeros(0, dtype=np.int64)
-
-    def add(self, strings: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
-        self.rows.update(zip(strings, range(len(self._sizes), len(self._sizes) + len(strings)), strict=True))
-        self._ids, self._sizes = np.append(self._ids, ids), np.append(self._sizes, sizes)
-        self._starts = np.cumsum(self._sizes) - self._sizes
-
-    def find(self, strings: list[str]) -> np.ndarray:
-        """Rows of known strings."""
-        return np.fromiter(map(self.rows.__getitem__, strings), dtype=np.int64, count=len(strings))
+        self._keys, self._rows = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+        self._ids, self._bounds = np.zeros(0, dtype=np.int32), np.zeros(1, dtype=np.int64)
+
+    def __len__(self) -> int:
+        return len(self._keys)
+
+    def add(self, hashes: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> None:
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._keys, hashes[order])
+        self._rows = np.insert(self._rows, places, order + len(self._keys))
+        self._keys = np.insert(self._keys, places, hashes[order])
+        self._ids = np.append(self._ids, ids)
+        self._bounds = np.append(self._bounds, self._bounds[-1] + np.cumsum(sizes))
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """Rows of strings, -1 where one is not known."""
+        rows = np.full(len(hashes), -1)
+        if len(self._keys):
+            order = np.argsort(hashes)
+            places = np.minimum(np.searchsorted(self._keys, hashes[order]), len(self._keys) - 1)
+            rows[order] = np.where(self._keys[places] == hashes[order], self._rows[places], -1)
+        return rows
 
     def sizes(self, rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Bounds of the ids of consecutive lists, which hold ``counts`` rows each."""
-        return np.append(0, np.cumsum(self._sizes[rows]))[np.append(0, np.cumsum(counts))]
+        sizes = self._bounds[rows + 1] - self._bounds[rows]
+        return np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(counts))]
 
     def join(self, rows: np.ndarray) -> np.ndarray:
         """The ids of all rows, joined."""
-        return self._ids[_spread(self._starts[rows], self._sizes[rows])]
+        return self._ids[_spread(self._bounds[rows], self._bounds[rows + 1] - self._bounds[rows])]
 
 
 class ByteBpe:
@@ -105,12 +116,15 @@ class ByteBpe:
 
     def _forget(self) -> None:
         self._words, self._units = _IdLists(), _IdLists()
+        if self._special:
+            self._words.add(string_hashes(pa.array(self._special)), np.array([*self._special.values()], np.int32),
+                            np.ones(len(self._special), dtype=np.int64))
 
-    def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def merge(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all words, joined, and the number of tokens of each word."""
-        lengths = np.array([len(w) for w in words], dtype=np.int64)
-        symbols = self._byte_ids[np.frombuffer(b"".join(words), dtype=np.uint8)]
-        owner = np.repeat(np.arange(len(words)), lengths)
+        data, offsets = text_bytes(words)
+        symbols = self._byte_ids[data]
+        owner = np.repeat(np.arange(len(words)), np.diff(offsets))
         place = np.arange(len(symbols))
         done: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         ranks = np.full(len(symbols), _NO_RANK)
@@ -158,36 +172,37 @@ class ByteBpe:
     def _literal(unit: str) -> str:
         return unit[:-1] if unit.endswith(" ") else " " + unit
 
-    def _learn(self, units: list[str]) -> None:
-        """Encode units that are not known yet; each distinct pre-token is merged once."""
+    def _learn(self, units: list[str], hashes: np.ndarray) -> None:
+        """Encode distinct units that are not known yet; each distinct pre-token is merged once."""
         # Units with no white space at their ends split alike alone and in a row, which is cheaper.
-        simple = [unit for unit in units if unit and not (unit[0].isspace() or unit[-1].isspace())]
-        words = self._pattern.findall(" " + " ".join(simple)) if simple else []
-        firsts = np.flatnonzero(np.fromiter((word[0] == " " for word in words), dtype=bool, count=len(words)))
-        counts = np.diff(np.append(firsts, len(words)))
-        if len(simple) < len(units):
-            others = list(set(units).difference(simple))
-            split = [[text] if (text := self._literal(unit)) in self._special
-                     else self._pattern.findall(text) for unit in others]
-            words += chain.from_iterable(split)
-            counts = np.append(counts, [len(own) for own in split])
-            simple += others
-        new = list(set(words).difference(self._words.rows))
-        plain = [word for word in new if word not in self._special]
-        if plain:
-            self._words.add(plain, *self.merge([word.encode() for word in plain]))
-        if len(plain) < len(new):
-            special = [word for word in new if word in self._special]
-            self._words.add(special, np.array([self._special[word] for word in special], np.int32),
-                            np.ones(len(special), dtype=np.int64))
-        rows = self._words.find(words)
-        self._units.add(simple, self._words.join(rows), np.diff(self._words.sizes(rows, counts)))
-
-    def _rows(self, units: list[str]) -> np.ndarray:
-        new = list(set(units).difference(self._units.rows))
-        if new:
-            self._learn(new)
-        return self._units.find(units)
+        alike = np.fromiter((unit != "" and unit == unit.strip() for unit in units), dtype=bool, count=len(units))
+        words = self._pattern.findall(" " + " ".join(compress(units, alike))) if alike.any() else []
+        n_alike = len(words)
+        split = [[text] if (text := self._literal(unit)) in self._special else self._pattern.findall(text)
+                 for unit in compress(units, ~alike)]
+        words += chain.from_iterable(split)
+        coded = pa.array(words, pa.string()).dictionary_encode()
+        distinct, places = coded.dictionary, coded.indices.to_numpy()
+        spaced = pc.starts_with(distinct, " ").to_numpy(zero_copy_only=False)
+        firsts = np.flatnonzero(spaced[places[:n_alike]])
+        counts = np.append(np.diff(np.append(firsts, n_alike)), np.array([len(own) for own in split], dtype=np.int64))
+        word_hashes = string_hashes(distinct)
+        new = np.flatnonzero(self._words.find(word_hashes) < 0)
+        if len(new):
+            self._words.add(word_hashes[new], *self.merge(distinct.take(pa.array(new))))
+        rows = self._words.find(word_hashes)[places]
+        self._units.add(np.append(hashes[alike], hashes[~alike]), self._words.join(rows),
+                        np.diff(self._words.sizes(rows, counts)))
+
+    def _rows(self, units: pa.Array) -> np.ndarray:
+        hashes = string_hashes(units)
+        rows = self._units.find(hashes)
+        unknown = np.flatnonzero(rows < 0)
+        if len(unknown):
+            new, first = np.unique(hashes[unknown], return_index=True)
+            self._learn(units.take(pa.array(unknown[first])).to_pylist(), new)
+            rows[unknown] = self._units.find(hashes[unknown])
+        return rows
 
     def _unit_rows(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Cached rows of the units of all texts, joined, and the number of units of each text.
@@ -197,7 +212,7 @@ class ByteBpe:
         strings. Where white space is mixed or repeated, pre-tokens depend on what follows, and
         special tokens may hold anything: such texts are cut whole by the patterns.
         """
-        if len(self._units.rows) > CACHE_ENTRIES:
+        if len(self._units) > CACHE_ENTRIES:
             self._forget()
         texts = pc.fill_null(texts, "")
         whole = pc.match_substring_regex(texts, self._uncuttable).to_numpy(zero_copy_only=False)
@@ -207,15 +222,16 @@ class ByteBpe:
             lists = pc.split_pattern(texts.filter(pa.array(~whole)), " ")
             first = lists.offsets.to_numpy()
             units = lists.values.dictionary_encode()
-            rows = self._rows(units.dictionary.to_numpy(zero_copy_only=False).tolist())[units.indices.to_numpy()]
+            rows = self._rows(units.dictionary)[units.indices.to_numpy()]
             # Nothing stands before a text's first unit, so it has no leading space.
-            rows[first[:-1]] = self._rows([unit + " " for unit in lists.values.take(pa.array(first[:-1])).to_pylist()])
+            rows[first[:-1]] = self._rows(
+                pc.binary_join_element_wise(lists.values.take(pa.array(first[:-1])), "", " "))
             counts[~whole] = np.diff(first)
             parts.append((~whole, rows))
         if whole.any():
             split = [self._split(text) for text in texts.filter(pa.array(whole)).to_pylist()]
             counts[whole] = [len(own) for own in split]
-            parts.append((whole, self._rows(list(chain.from_iterable(split)))))
+            parts.append((whole, self._rows(pa.array(chain.from_iterable(split), pa.string()))))
         if len(parts) == 1:
             return parts[0][1], counts
         starts = np.cumsum(counts) - counts

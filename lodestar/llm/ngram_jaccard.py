@@ -108,22 +108,26 @@ def _summaries(rows: DataFrame, words: int, percent: int, lower: bool) -> DataFr
                                 "keys array<long>")
 
 
-def _candidates(summaries: DataFrame, classes: DataFrame) -> DataFrame:
+def _candidates(rows: DataFrame, summaries: DataFrame, classes: DataFrame, words: int, percent: int,
+                lower: bool) -> DataFrame:
     """(id, key): the range keys that texts share with enough others to link to one.
 
-    Most range keys are found in one document only. They are counted where they are aggregated, so
-    only the keys of documents that share enough of them move again.
+    Most range keys are found in one document only. All keys together take more room than the texts,
+    so they go straight from the texts to where they are counted; only those of documents that
+    share enough of them are stored and move again.
     """
     copied = broadcast_if_small(materialize(
         summaries.join(classes.where("copies > 1"), list(_CLASS)).where(F.col("id") > F.col("first")).select("id")))
-    levels = summaries.join(copied, "id", "left_anti")
-    alone = (levels.select("id", "level", F.explode("keys").alias("key"))
+    texts = rows.where("id is not null").join(copied, "id", "left_anti")
+    alone = (_summaries(texts, words, percent, lower).select("id", "level", F.explode("keys").alias("key"))
              .groupBy("key").agg(F.count("*").alias("count"), F.min("id").alias("id"), F.min("level").alias("level"))
              .where("count = 1").groupBy("id", "level").agg(F.count("*").alias("alone")))
     open_levels = broadcast_if_small(materialize(
-        levels.select("id", "level", "least", F.size("keys").alias("all")).join(alone, ["id", "level"], "left")
-        .where(F.col("all") - F.coalesce("alone", F.lit(0)) >= F.col("least")).select("id", "level")))
-    entries = levels.join(open_levels, ["id", "level"]).select("id", "level", "least", F.explode("keys").alias("key"))
+        summaries.join(copied, "id", "left_anti").join(alone, ["id", "level"], "left")
+        .where(F.col("n_keys") - F.coalesce("alone", F.lit(0)) >= F.col("least")).select("id", "level").distinct()))
+    shared = materialize(_summaries(texts.join(open_levels, "id", "left_semi"), words, percent, lower)
+                         .join(open_levels, ["id", "level"]).select("id", "level", "least", "keys"))
+    entries = shared.select("id", "level", "least", F.explode("keys").alias("key"))
     counts = entries.groupBy("key").agg(F.count("*").alias("count")).where("count > 1")
     # A pair shares at least ``least`` keys. In one order for all, the rarest first, the first of these
     # has ``least - 1`` others behind it in both documents, so both can leave out as many.
@@ -150,10 +154,11 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, lower: bo
     """
     rows = docs.select(F.col(id_column).cast("long").alias("id"),
                        F.col(text_column).cast("string").alias("text"))
-    summaries = materialize(_summaries(rows, words, percent, lower))
+    summaries = materialize(_summaries(rows, words, percent, lower).select(
+        "id", *_CLASS, "level", "least", F.size("keys").alias("n_keys")))
     filled = summaries.where(F.col("id").isNotNull() & (F.col("size") > 0))
     classes = materialize(filled.where("level = 0").groupBy(*_CLASS).agg(F.min("id").alias("first"), F.count("*").alias("copies")))
-    groups = linked_groups(rows, _candidates(filled, classes), words, percent, lower)
+    groups = linked_groups(rows, _candidates(rows, filled, classes, words, percent, lower), words, percent, lower)
     # Every class of copies, and every document that links reach, gets its component's smallest id.
     named = (classes.join(groups, F.col("first") == F.col("node"), "left")
              .select(*_CLASS, F.coalesce("component", "first").alias("component_id"))

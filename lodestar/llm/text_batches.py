@@ -152,6 +152,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A hash of each whole string."""
+    if not len(strings):
+        return np.zeros(0, dtype=np.uint64)
+    data, offsets = text_bytes(strings)
+    return _hash_bytes(data, offsets[:-1], offsets[1:])
+
+
 def chunks(batches: Iterator[pa.RecordBatch], text: str = "text",
            limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``limit`` bytes of text, or one longer text."""

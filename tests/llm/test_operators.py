@@ -2,16 +2,19 @@
 
 import os
 import random
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lodestar.llm import (byte_bpe, byte_convnet, decontamination, ngram_jaccard, personal_data,
-                          repeated_passages, rule_ensemble, set_links, text_outliers, token_counts, training_order)
+                          repeated_passages, rule_ensemble, set_links, text_batches, text_outliers, token_counts,
+                          training_order)
 from tests.llm import brute_force
 
 TOKENIZERS = Path(os.environ["TOKENIZER_DIR"])
@@ -83,6 +86,18 @@ def test_one_of_repeated_rows_stays(spark):
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, two), (0, two), (1, one), (3, two), (4, None)]
 
 
+def test_keys_of_unlike_texts_are_not_stored(spark):
+    rng = random.Random(4)
+    texts = [(i, " ".join(f"{rng.getrandbits(40):x}" for _ in range(400))) for i in range(300)]
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(folder.rglob("part-*"))
+    groups = ngram_jaccard.similar_groups(spark.createDataFrame(texts, "doc_id long, text string"))
+    stored = sum(path.stat().st_size for path in set(folder.rglob("part-*")) - before)
+    ranges = sum(ranges for _, ranges, _ in ngram_jaccard.SizeBounds(80).levels(396))
+    assert 0 < stored < 8 * ranges * len(texts) / 2
+    assert groups.where("component_id = doc_id and n_shingles = 396").count() == len(texts)
+
+
 def test_overlaps_of_light_and_heavy_columns():
     rng = np.random.default_rng(0)
     sets = [np.unique(rng.integers(0, 90, 40)).astype(np.uint64) for _ in range(70)]
@@ -189,6 +204,19 @@ def test_encoding_and_decoding(docs, rows):
     assert decoded == {i: library.decode(ids, skip_special_tokens=False) for i, ids in want.items()}
 
 
+def test_known_words_take_little_room():
+    bpe = byte_bpe.ByteBpe((TOKENIZERS / "byte_bpe_50k.json").read_text())
+    rng = random.Random(5)
+    text = " ".join("".join(rng.choices("aeioustrnl", k=9)) for _ in range(50_000))
+    # Hashing keeps tables that depend on the longest text only.
+    text_batches.hash_words(np.zeros(2 * len(text), dtype=np.uint8), np.array([0, 2 * len(text)]))
+    tracemalloc.start()
+    bpe.encode(pa.array([text]))
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 150 * 50_000
+
+
 def test_training_order(docs, rows, tmp_path):
     tokenizer = (TOKENIZERS / "byte_bpe_50k.json").read_text()
     library, length, per_shard = Tokenizer.from_str(tokenizer), 64, 50
