@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding by batched numpy merge rounds.
 
 Texts are cut into pre-tokens; the symbols of many distinct pre-tokens then lie in one flat array.
-Each round looks all neighbouring pairs up in the sorted pair keys by binary search, finds the
-lowest-ranked pair of every pre-token and merges it everywhere in that pre-token.
+Each round looks all neighbouring pairs up in a hash table, finds the lowest-ranked pair of every
+pre-token and merges it everywhere in that pre-token.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, compress
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,8 @@ CACHE_ENTRIES = 800_000
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # A space behind other white space, in the syntax of Arrow's matcher.
 MIXED_SPACE = (r"[\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}] ")
-_NO_RANK = np.iinfo(np.int64).max
+_NO_RANK = np.iinfo(np.int32).max
+_SPACE, _QUOTE = 3, 4
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -40,6 +41,43 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(rest)}
 
 
+@lru_cache(maxsize=1)
+def _character_kinds() -> np.ndarray:
+    """The kind of every code point as the split pattern sees it: letter, number, white space, quote or other."""
+    codes = np.append(np.arange(0xD800), np.arange(0xE000, 0x110000)).astype("<u4")
+    text = codes.tobytes().decode("utf-32-le")
+    kinds = np.zeros(0x110000, dtype=np.uint8)
+    for kind, pattern in enumerate([r"\p{L}+", r"\p{N}+", r"\s+", "'"], start=1):
+        for run in regex.finditer(pattern, text):
+            kinds[codes[run.start():run.end()]] = kind
+    return kinds
+
+
+def _cut_plain(units: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Pre-tokens of the plain units, joined, their number for each of these, and which units are plain.
+
+    Each unit has a space before it. Its pre-tokens are then its runs of one kind of character, the
+    first with the space, unless it has a quote, white space at an end or several such in a row.
+    """
+    data, offsets = text_bytes(pc.binary_join_element_wise("", units, " "))
+    begins = np.flatnonzero((data & 0xC0) != 0x80)
+    kinds = _character_kinds()[np.frombuffer(data.tobytes().decode().encode("utf-32-le"), dtype="<u4")]
+    firsts = np.searchsorted(begins, offsets[:-1])
+    space = kinds == _SPACE
+    odd = np.flatnonzero((space & np.append(space[1:], True)) | (kinds == _QUOTE))
+    plain = np.ones(len(units), dtype=bool)
+    plain[np.searchsorted(firsts, odd, side="right") - 1] = False
+    starts = np.append(True, kinds[1:] != kinds[:-1])
+    starts[np.minimum(firsts + 1, len(starts) - 1)] = False
+    starts[firsts] = True
+    counts = np.add.reduceat(starts, firsts, dtype=np.int64)
+    bounds = np.append(begins[starts], len(data)).astype(np.int64)
+    words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+    if not plain.all():
+        words = words.filter(pa.array(np.repeat(plain, counts)))
+    return words.cast(pa.string()), counts[plain], plain
+
+
 def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Indices of the joined ranges that begin at ``starts``."""
     before = np.cumsum(lengths) - lengths
@@ -92,14 +130,15 @@ class ByteBpe:
         alphabet = byte_alphabet()
         self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.size = max([*vocab.values(), *self._special.values()]) + 1
-        self._byte_ids = np.zeros(256, dtype=np.int64)
+        self._byte_ids = np.zeros(256, dtype=np.int32)
         for char, byte in alphabet.items():
             self._byte_ids[byte] = vocab[char]
         pairs = [m.split(" ") if isinstance(m, str) else m for m in merges]
         keys = np.array([vocab[a] * self.size + vocab[b] for a, b in pairs], dtype=np.int64)
-        order = np.argsort(keys)
-        self._keys, self._ranks = keys[order], order
-        self._merged = np.array([vocab[a + b] for a, b in pairs], dtype=np.int64)
+        # The last entry stands for pairs that are never merged.
+        self._keys = np.append(keys, -1)
+        self._merged = np.array([vocab[a + b] for a, b in pairs], dtype=np.int32)
+        self._slots = self._pair_slots(keys)
         pieces = [b""] * self.size
         for token, number in vocab.items():
             pieces[number] = bytes(map(alphabet.__getitem__, token))
@@ -120,22 +159,48 @@ class ByteBpe:
             self._words.add(string_hashes(pa.array(self._special)), np.array([*self._special.values()], np.int32),
                             np.ones(len(self._special), dtype=np.int64))
 
+    def _home_slots(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> self._shift).view(np.int64)
+
+    def _pair_slots(self, keys: np.ndarray) -> np.ndarray:
+        """A hash table of the pairs' ranks; a pair whose slot is taken lies in the next free one."""
+        bits = max(4, len(keys).bit_length() + 2)
+        self._shift = np.uint64(64 - bits)
+        slots = np.full((1 << bits) + len(keys) + 1, len(keys), dtype=np.int32)
+        places, left = self._home_slots(keys), np.arange(len(keys))
+        while len(left):
+            free = left[slots[places[left]] == len(keys)]
+            slots[places[free]] = free
+            left = left[slots[places[left]] != left]
+            places[left] += 1
+        return slots
+
+    def _pair_ranks(self, keys: np.ndarray) -> np.ndarray:
+        """The rank of each pair, or the number of all merges if it is none."""
+        places = self._home_slots(keys)
+        ranks = self._slots[places]
+        others = np.flatnonzero((self._keys[ranks] != keys) & (ranks < len(self._merged)))
+        while len(others):
+            places[others] += 1
+            ranks[others] = found = self._slots[places[others]]
+            others = others[(self._keys[found] != keys[others]) & (found < len(self._merged))]
+        return ranks
+
     def merge(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all words, joined, and the number of tokens of each word."""
         data, offsets = text_bytes(words)
         symbols = self._byte_ids[data]
-        owner = np.repeat(np.arange(len(words)), np.diff(offsets))
-        place = np.arange(len(symbols))
+        owner = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(offsets))
+        place = np.arange(len(symbols), dtype=np.int32)
         done: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        ranks = np.full(len(symbols), _NO_RANK)
+        ranks = np.full(len(symbols), _NO_RANK, dtype=np.int32)
         changed = np.arange(len(symbols))
         while len(symbols) > 1:
             # Only pairs next to the last round's merges are new; the others keep their rank.
             changed = changed[changed < len(symbols) - 1]
-            keys = symbols[changed] * self.size + symbols[changed + 1]
-            found = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
-            ranks[changed] = np.where((self._keys[found] == keys) & (owner[changed] == owner[changed + 1]),
-                                      self._ranks[found], _NO_RANK)
+            found = self._pair_ranks(symbols[changed].astype(np.int64) * self.size + symbols[changed + 1])
+            ranks[changed] = np.where((found < len(self._merged)) & (owner[changed] == owner[changed + 1]),
+                                      found, _NO_RANK)
             first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
             sizes = np.diff(np.append(first, len(owner)))
             lowest = np.repeat(np.minimum.reduceat(ranks, first), sizes)
@@ -172,26 +237,22 @@ class ByteBpe:
     def _literal(unit: str) -> str:
         return unit[:-1] if unit.endswith(" ") else " " + unit
 
-    def _learn(self, units: list[str], hashes: np.ndarray) -> None:
+    def _learn(self, units: pa.Array, hashes: np.ndarray) -> None:
         """Encode distinct units that are not known yet; each distinct pre-token is merged once."""
-        # Units with no white space at their ends split alike alone and in a row, which is cheaper.
-        alike = np.fromiter((unit != "" and unit == unit.strip() for unit in units), dtype=bool, count=len(units))
-        words = self._pattern.findall(" " + " ".join(compress(units, alike))) if alike.any() else []
-        n_alike = len(words)
-        split = [[text] if (text := self._literal(unit)) in self._special else self._pattern.findall(text)
-                 for unit in compress(units, ~alike)]
-        words += chain.from_iterable(split)
-        coded = pa.array(words, pa.string()).dictionary_encode()
+        words, counts, plain = _cut_plain(units)
+        if not plain.all():
+            split = [[text] if (text := self._literal(unit)) in self._special else self._pattern.findall(text)
+                     for unit in units.filter(pa.array(~plain)).to_pylist()]
+            words = pa.concat_arrays([words, pa.array(chain.from_iterable(split), pa.string())])
+            counts = np.append(counts, np.array([len(own) for own in split], dtype=np.int64))
+        coded = words.dictionary_encode()
         distinct, places = coded.dictionary, coded.indices.to_numpy()
-        spaced = pc.starts_with(distinct, " ").to_numpy(zero_copy_only=False)
-        firsts = np.flatnonzero(spaced[places[:n_alike]])
-        counts = np.append(np.diff(np.append(firsts, n_alike)), np.array([len(own) for own in split], dtype=np.int64))
         word_hashes = string_hashes(distinct)
         new = np.flatnonzero(self._words.find(word_hashes) < 0)
         if len(new):
             self._words.add(word_hashes[new], *self.merge(distinct.take(pa.array(new))))
         rows = self._words.find(word_hashes)[places]
-        self._units.add(np.append(hashes[alike], hashes[~alike]), self._words.join(rows),
+        self._units.add(np.append(hashes[plain], hashes[~plain]), self._words.join(rows),
                         np.diff(self._words.sizes(rows, counts)))
 
     def _rows(self, units: pa.Array) -> np.ndarray:
@@ -200,7 +261,7 @@ class ByteBpe:
         unknown = np.flatnonzero(rows < 0)
         if len(unknown):
             new, first = np.unique(hashes[unknown], return_index=True)
-            self._learn(units.take(pa.array(unknown[first])).to_pylist(), new)
+            self._learn(units.take(pa.array(unknown[first])), new)
             rows[unknown] = self._units.find(hashes[unknown])
         return rows
 
@@ -250,7 +311,8 @@ class ByteBpe:
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """Number of tokens of each text."""
-        return np.diff(self._units.sizes(*self._unit_rows(texts)))
+        rows, counts = self._unit_rows(texts)  # may replace the cache, so it comes first
+        return np.diff(self._units.sizes(rows, counts))
 
     def special_id(self, name: str) -> int:
         return self._special[name]

@@ -217,6 +217,26 @@ def test_known_words_take_little_room():
     assert held < 150 * 50_000
 
 
+def test_token_counts_while_known_words_are_dropped(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "CACHE_ENTRIES", 50)
+    tokenizer = (TOKENIZERS / "byte_bpe_50k.json").read_text()
+    library, bpe = Tokenizer.from_str(tokenizer), byte_bpe.ByteBpe(tokenizer)
+    for text in made_up_texts(20, seed=4):
+        assert bpe.count(pa.array([text])).tolist() == [len(library.encode(text, add_special_tokens=False).ids)]
+
+
+def test_plain_words_are_cut_without_the_pattern():
+    tokenizer = (TOKENIZERS / "byte_bpe_50k.json").read_text()
+    library, bpe = Tokenizer.from_str(tokenizer), byte_bpe.ByteBpe(tokenizer)
+    # Made-up words; the first word of a text has no space before it and is cut by the pattern.
+    texts = ["one Reou.\n\u00c9ouoien (456) \u00f1ez\u0663\u0664que$$$ x1y2", "one \u4e2d\u6587\uff0c\u6587 e\u0301t\u0301a a\tb \U0001f642!a"]
+    bpe.encode(pa.array(["one"]))
+    bpe._pattern = None
+    ids, bounds = bpe.encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)] == [
+        library.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_training_order(docs, rows, tmp_path):
     tokenizer = (TOKENIZERS / "byte_bpe_50k.json").read_text()
     library, length, per_shard = Tokenizer.from_str(tokenizer), 64, 50
